@@ -40,6 +40,18 @@ def _latest_first(keys: list[str]) -> Window:
     )
 
 
+def latest_lines(dated: DataFrame) -> DataFrame:
+    """Keep the winning line of every ``(folder, symbol, trade_date)``.
+
+    ``dated`` holds dated lines with folder and symbol attached; all of its
+    columns are kept.  The winner has the latest ``loaded_at``, then the
+    lowest ``line_no``.  The rule is a maximum, so it does not depend on the
+    order in which lines arrive and applying a load twice changes nothing.
+    """
+    ranked = dated.withColumn("_rank", F.row_number().over(_latest_first(SERIES_DAY)))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
 def load_price_history(quote_lines: DataFrame, series: DataFrame | None = None) -> DataFrame:
     """One row per ``(folder, symbol, trade_date)``: the latest load's line.
 
@@ -52,8 +64,7 @@ def load_price_history(quote_lines: DataFrame, series: DataFrame | None = None)
     dated = attach_series(quote_lines.where(F.col("trade_date").isNotNull()))
     if series is not None:
         dated = dated.join(series.select(*SERIES).distinct(), SERIES, "left_semi")
-    ranked = dated.withColumn("_rank", F.row_number().over(_latest_first(SERIES_DAY)))
-    return ranked.where(F.col("_rank") == 1).select(*HISTORY_COLUMNS)
+    return latest_lines(dated).select(*HISTORY_COLUMNS)
 
 
 def quarantine_quote_lines(quote_lines: DataFrame) -> DataFrame:
