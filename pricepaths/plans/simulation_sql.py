@@ -310,3 +310,42 @@ FROM checked c JOIN final f USING (job_id)"""
 
 LEDGER_FIRST_ROWS_SQL = "WITH RECURSIVE " + LEDGER + """
 SELECT l.* FROM ledger l JOIN checked c USING (job_id) WHERE l.seq <= 252 * c.n_symbols"""
+
+FORECAST_AND_BACKTEST_SQL = PORTFOLIO_PNL_SQL
+
+TRIAL_PNL_SPREAD_SQL = "WITH RECURSIVE " + LEDGER + """,
+final AS (SELECT job_id, arg_max(cash, seq) AS final_cash FROM ledger GROUP BY job_id),
+pnl AS (
+  SELECT c.job_id, (f.final_cash - c.funds) * 100e0 / c.funds AS pnl_pct
+  FROM checked c JOIN final f USING (job_id)
+),
+args AS (
+  SELECT c.job_id, c.folder, string_agg(l.symbol, ',' ORDER BY l.position) AS symbols,
+    c.days, c.iterations, c.funds
+  FROM checked c JOIN legs l USING (job_id)
+  WHERE c.reason IS NULL
+  GROUP BY c.job_id, c.folder, c.days, c.iterations, c.funds
+)
+SELECT folder, symbols, days, iterations, funds, count(*) AS n_trials,
+  min(pnl_pct) AS min_pnl_pct, avg(pnl_pct) AS mean_pnl_pct, max(pnl_pct) AS max_pnl_pct
+FROM args JOIN pnl USING (job_id)
+GROUP BY folder, symbols, days, iterations, funds
+HAVING count(*) >= 2"""
+
+BATCH_RUNS_SQL = "WITH RECURSIVE " + LEDGER + """,
+final AS (SELECT job_id, arg_max(cash, seq) AS final_cash FROM ledger GROUP BY job_id),
+stops AS (
+  SELECT *, min(CASE WHEN reason IS NOT NULL THEN ordinal END) OVER (PARTITION BY batch_name) AS stop
+  FROM checked
+),
+status AS (
+  SELECT job_id, batch_name, ordinal, funds,
+    CASE WHEN stop IS NULL OR ordinal < stop THEN 'done'
+         WHEN ordinal = stop THEN 'failed' ELSE 'not_run' END AS status,
+    CASE WHEN ordinal = stop THEN reason END AS reason
+  FROM stops
+)
+SELECT s.job_id, s.batch_name, s.ordinal, s.status, s.reason,
+  CASE WHEN s.status = 'done' THEN f.final_cash END AS final_cash,
+  CASE WHEN s.status = 'done' THEN (f.final_cash - s.funds) * 100e0 / s.funds END AS pnl_pct
+FROM status s LEFT JOIN final f USING (job_id)"""
