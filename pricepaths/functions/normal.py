@@ -8,7 +8,7 @@ stays inside whole-stage code generation instead of a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # AS 241 coefficients, highest power first, as published by Wichura (1988).
@@ -104,3 +104,36 @@ def normal_quantile(p: Column | str) -> Column:
     return F.when(~inside | p.isNull(), F.lit(None).cast("double")).when(
         F.abs(q) <= 0.425, central
     ).otherwise(signed_tail)
+
+
+def with_normal_quantile(df: DataFrame, p: str, out: str) -> DataFrame:
+    """Adds ``out = normal_quantile(p)``, computing each shared term once.
+
+    The polynomial arguments are staged as their own columns.  Catalyst keeps
+    a projection that is referenced many times apart instead of inlining it,
+    so every term is evaluated once per row and the generated code stays
+    small enough for whole-stage code generation.
+    """
+    u = F.col(p)
+    staged = (
+        df.withColumn("_nq_q", u - F.lit(0.5))
+        .withColumn("_nq_rc", F.lit(0.180625) - F.col("_nq_q") * F.col("_nq_q"))
+        .withColumn(
+            "_nq_rt",
+            F.sqrt(-F.log(F.when(F.col("_nq_q") <= 0, u).otherwise(F.lit(1.0) - u))),
+        )
+        .withColumn("_nq_rn", F.col("_nq_rt") - F.lit(1.6))
+        .withColumn("_nq_rf", F.col("_nq_rt") - F.lit(5.0))
+    )
+    q, rc, rt, rn, rf = (F.col(c) for c in ("_nq_q", "_nq_rc", "_nq_rt", "_nq_rn", "_nq_rf"))
+    central = q * _horner(_CENTRAL_NUM, rc) / _horner(_CENTRAL_DEN, rc)
+    tail = F.when(rt <= 5.0, _horner(_NEAR_NUM, rn) / _horner(_NEAR_DEN, rn)).otherwise(
+        _horner(_FAR_NUM, rf) / _horner(_FAR_DEN, rf)
+    )
+    z = (
+        F.when(u.isNull() | (u <= 0) | (u >= 1), F.lit(None).cast("double"))
+        .when(F.abs(q) <= 0.425, central)
+        .when(q < 0, -tail)
+        .otherwise(tail)
+    )
+    return staged.withColumn(out, z).drop("_nq_q", "_nq_rc", "_nq_rt", "_nq_rn", "_nq_rf")

@@ -10,9 +10,18 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def _file_name(path: Column) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
 def folder_from_path(path: Column | str) -> Column:
-    """The part of a file URI up to and including its last ``/``."""
-    return F.regexp_extract(_c(path), r"^(.*/)", 1)
+    """The part of a file URI up to and including its last ``/``.
+
+    Plain string functions, not regular expressions: this runs on every
+    landed line.
+    """
+    path = _c(path)
+    return F.left(path, F.length(path) - F.length(_file_name(path)))
 
 
 def symbol_from_path(path: Column | str) -> Column:
@@ -21,8 +30,9 @@ def symbol_from_path(path: Column | str) -> Column:
     The symbol lives only in the file name, whose case varies between
     downloads, so the name is normalised before it is used as a key.
     """
-    name = F.regexp_extract(_c(path), r"([^/]*)$", 1)
-    bare = F.regexp_replace(F.regexp_replace(name, r"^daily_", ""), r"\.csv$", "")
+    name = _file_name(_c(path))
+    bare = F.when(name.startswith("daily_"), F.substring(name, 7, 1 << 30)).otherwise(name)
+    bare = F.when(bare.endswith(".csv"), F.left(bare, F.length(bare) - 4)).otherwise(bare)
     return F.upper(F.trim(bare))
 
 

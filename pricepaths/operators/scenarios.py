@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepaths.functions.draws import hash_uniform
-from pricepaths.functions.normal import normal_quantile
+from pricepaths.functions.normal import with_normal_quantile
 
 LEG_KEYS = ("job_id", "position")
 
@@ -54,7 +54,7 @@ def scenario_draws(
 
 def growth_factors(
     draws: DataFrame,
-    quantile: Callable[[Column], Column] = normal_quantile,
+    quantile: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """``factor = exp(drift + stddev * quantile(u))`` on every draw.
 
@@ -62,8 +62,12 @@ def growth_factors(
     native standard normal quantile; any Column function, or a caller's
     ``pandas_udf``, gives shocks from another distribution.
     """
-    shock = quantile(F.col("u"))
-    return draws.withColumn("factor", F.exp(F.col("drift") + F.col("stddev") * shock))
+    if quantile is None:
+        shocked = with_normal_quantile(draws, "u", "_shock")
+    else:
+        shocked = draws.withColumn("_shock", quantile(F.col("u")))
+    factor = F.exp(F.col("drift") + F.col("stddev") * F.col("_shock"))
+    return shocked.withColumn("factor", factor).drop("_shock")
 
 
 def price_paths(factors: DataFrame, keys: Sequence[str] = LEG_KEYS) -> DataFrame:

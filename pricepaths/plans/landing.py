@@ -45,7 +45,12 @@ def load_price_history(spark: SparkSession, tables: str) -> DataFrame:
     write_results(
         hist.quarantine_quote_lines(lines).where("reason = 'no_date'"), f"{run}/quarantine"
     )
-    write_results(history(spark, tables), f"{run}/history", partition_by=["symbol"])
+    # Rebalance lets adaptive execution split the hot symbol over several
+    # writers and merge small ones, so each symbol folder gets few files.
+    layout = history(spark, tables).hint("rebalance", "symbol").sortWithinPartitions(
+        "symbol", "folder", "trade_date"
+    )
+    write_results(layout, f"{run}/history", partition_by=["symbol"])
     return spark.read.parquet(f"{run}/history").select(*hist.HISTORY_COLUMNS)
 
 

@@ -302,20 +302,23 @@ def trial_pnl_spread(spark: SparkSession, tables: str) -> DataFrame:
 def run_jobs(quote_lines: DataFrame, sim_jobs: DataFrame, run_dir: str) -> DataFrame:
     """The whole simulation chain for every valid job of ``sim_jobs``.
 
-    Writes, below ``run_dir``: ``validation`` (every job with its reason),
-    ``legs``, ``outlook`` (per leg), ``ledger`` and ``pnl`` (per job), and
-    returns the P&L read back.  The legs table is written first, so the
-    path stages restart from it, not from the landing files, after a loss.
+    Writes, below ``run_dir``: ``legs`` (every leg with its series model),
+    ``validation`` (every job with its reason), ``outlook`` (per leg),
+    ``ledger`` and ``pnl`` (per job), and returns the P&L read back.  The
+    legs are written first: history and model fit run once, and a lost
+    executor recomputes the path stages from that table, not from the
+    landing files.
     """
+    spark = quote_lines.sparkSession
     p = plan_jobs(quote_lines, sim_jobs)
-    write_results(p.checked, f"{run_dir}/validation")
-    legs = materialise(p.valid_legs, f"{run_dir}/legs")
+    legs_all = materialise(p.legs, f"{run_dir}/legs")
+    checked = materialise(jb.validate_jobs(p.jobs, legs_all), f"{run_dir}/validation")
+    legs = jb.valid_legs(checked, legs_all)
     outlook = sm.scenario_outlook(sm.path_summary(simulate(legs)), legs)
     write_results(outlook, f"{run_dir}/outlook")
     write_results(bt.backtest_ledger(signals_of(legs)), f"{run_dir}/ledger")
-    spark = quote_lines.sparkSession
     ledger = spark.read.parquet(f"{run_dir}/ledger")
-    funds = legs.select("job_id", "funds").distinct()
+    funds = checked.where("valid").select("job_id", "funds")
     write_results(bt.portfolio_pnl(ledger, funds), f"{run_dir}/pnl")
     return spark.read.parquet(f"{run_dir}/pnl")
 
@@ -366,13 +369,16 @@ def batch_runs(spark: SparkSession, tables: str, state_dir: str | None = None) -
     Statuses follow from validation: in each batch, jobs before the first
     invalid one are ``done``, that one is ``failed`` and later ones are
     ``not_run``.  Done jobs run together in one distributed plan; their
-    results are kept in ``state_dir``, and a later call with the same
-    ``state_dir`` only runs the done jobs that have no result yet.
+    outlook, ledger and P&L are kept in ``state_dir``, and a later call with
+    the same ``state_dir`` only runs the done jobs that have no result yet.
     """
     state_dir = state_dir or new_run_dir(spark, "batch_runs")
     quote_lines = read_table(spark, tables, "quote_lines")
     sim_jobs = read_table(spark, tables, "sim_jobs")
-    checked = plan_jobs(quote_lines, sim_jobs).checked
+    p = plan_jobs(quote_lines, sim_jobs)
+    run = f"{state_dir}/runs/run-{_token()}"
+    legs_all = materialise(p.legs, f"{run}/legs")
+    checked = materialise(jb.validate_jobs(p.jobs, legs_all), f"{run}/validation")
     batch = Window.partitionBy("batch_name")
     first_failure = F.min(F.when(~F.col("valid"), F.col("ordinal"))).over(batch)
     status = (
@@ -383,24 +389,33 @@ def batch_runs(spark: SparkSession, tables: str, state_dir: str | None = None) -
             .when(F.col("ordinal") == F.col("_stop"), F.lit("failed"))
             .otherwise(F.lit("not_run")),
         )
-        .select("job_id", "batch_name", "ordinal", "status", F.when(F.col("status") == "failed", F.col("reason")).alias("reason"))
+        .select(
+            "job_id",
+            "batch_name",
+            "ordinal",
+            "status",
+            F.when(F.col("status") == "failed", F.col("reason")).alias("reason"),
+        )
     )
-    status = materialise(status, f"{state_dir}/status-{_token()}")
+    status = materialise(status, f"{run}/status")
     finished = _finished_results(spark, state_dir)
     todo = status.where("status = 'done'").select("job_id")
     if finished is not None:
         todo = todo.join(finished.select("job_id"), "job_id", "left_anti")
+    todo = materialise(todo, f"{run}/todo")
     if not todo.isEmpty():
-        run_jobs(quote_lines, sim_jobs.join(todo, "job_id", "left_semi"), f"{state_dir}/runs/run-{_token()}")
+        legs = jb.valid_legs(checked.join(todo, "job_id", "left_semi"), legs_all)
+        write_results(sm.scenario_outlook(sm.path_summary(simulate(legs)), legs), f"{run}/outlook")
+        write_results(bt.backtest_ledger(signals_of(legs)), f"{run}/ledger")
+        ledger = spark.read.parquet(f"{run}/ledger")
+        funds = checked.join(todo, "job_id", "left_semi").select("job_id", "funds")
+        write_results(bt.portfolio_pnl(ledger, funds), f"{run}/pnl")
     results = _finished_results(spark, state_dir)
-    out = status
-    if results is not None:
-        out = status.join(results, "job_id", "left")
-    else:
-        out = status.withColumn("final_cash", F.lit(None).cast("double")).withColumn(
-            "pnl_pct", F.lit(None).cast("double")
-        )
-    return out.select("job_id", "batch_name", "ordinal", "status", "reason", "final_cash", "pnl_pct")
+    if results is None:
+        results = spark.createDataFrame([], "job_id bigint, final_cash double, pnl_pct double")
+    return status.join(results, "job_id", "left").select(
+        "job_id", "batch_name", "ordinal", "status", "reason", "final_cash", "pnl_pct"
+    )
 
 
 def _token() -> str:
