@@ -145,6 +145,11 @@ def path_summary(spark: SparkSession, tables: str) -> DataFrame:
     return sm.path_summary(simulate(_plan(spark, tables).valid_legs))
 
 
+def path_fan(spark: SparkSession, tables: str) -> DataFrame:
+    """Per leg and day, the spread of simulated prices across all paths."""
+    return sm.path_fan(simulate(_plan(spark, tables).valid_legs))
+
+
 def scenario_outlook(spark: SparkSession, tables: str) -> DataFrame:
     """Worst / average / best case per leg, written as the outlook table."""
     legs = _plan(spark, tables).valid_legs

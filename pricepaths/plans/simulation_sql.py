@@ -349,3 +349,12 @@ SELECT s.job_id, s.batch_name, s.ordinal, s.status, s.reason,
   CASE WHEN s.status = 'done' THEN f.final_cash END AS final_cash,
   CASE WHEN s.status = 'done' THEN (f.final_cash - s.funds) * 100e0 / s.funds END AS pnl_pct
 FROM status s LEFT JOIN final f USING (job_id)"""
+
+PATH_FAN_SQL = "WITH " + DRAWS + """
+SELECT job_id, position, symbol, day, CAST(count(*) AS INTEGER) AS n_paths, avg(price) AS mean,
+  min(price) AS min,
+  list_sort(list(price))[CAST(floor((5 * count(*) + 99) / 100) AS BIGINT)] AS p05,
+  list_sort(list(price))[CAST(floor((50 * count(*) + 99) / 100) AS BIGINT)] AS p50,
+  list_sort(list(price))[CAST(floor((95 * count(*) + 99) / 100) AS BIGINT)] AS p95,
+  max(price) AS max
+FROM paths GROUP BY job_id, position, symbol, day"""
