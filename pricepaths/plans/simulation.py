@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepaths.operators import backtest as bt
@@ -384,10 +384,13 @@ def batch_runs(spark: SparkSession, tables: str, state_dir: str | None = None) -
     run = f"{state_dir}/runs/run-{_token()}"
     legs_all = materialise(p.legs, f"{run}/legs")
     checked = materialise(jb.validate_jobs(p.jobs, legs_all), f"{run}/validation")
-    batch = Window.partitionBy("batch_name")
-    first_failure = F.min(F.when(~F.col("valid"), F.col("ordinal"))).over(batch)
+    # Each batch's first failing ordinal, as a partial aggregate: a batch
+    # with most of the jobs still spreads over many tasks.
+    stops = checked.groupBy("batch_name").agg(
+        F.min(F.when(~F.col("valid"), F.col("ordinal"))).alias("_stop")
+    )
     status = (
-        checked.withColumn("_stop", first_failure)
+        checked.join(stops, "batch_name")
         .withColumn(
             "status",
             F.when(F.col("_stop").isNull() | (F.col("ordinal") < F.col("_stop")), F.lit("done"))
