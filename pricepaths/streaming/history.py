@@ -38,11 +38,45 @@ def append_to_log(lines: DataFrame, log_dir: str, batch_id: int) -> None:
     winners.write.mode("overwrite").parquet(f"{log_dir}/batch={int(batch_id)}")
 
 
+def _latest_snapshot(spark: SparkSession, log_dir: str) -> int | None:
+    try:
+        snaps = spark.read.parquet(f"{log_dir}_snapshots")
+    except AnalysisException:
+        return None
+    top = snaps.select("upto").distinct().agg(F.max("upto")).first()[0]
+    return None if top is None else int(top)
+
+
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
+    """Candidate rows of the log: the newest snapshot plus every later batch."""
     try:
-        return spark.read.parquet(log_dir)
+        batches = spark.read.parquet(log_dir)
     except AnalysisException:
         return None
+    upto = _latest_snapshot(spark, log_dir)
+    if upto is None:
+        return batches.drop("batch")
+    snapshot = spark.read.parquet(f"{log_dir}_snapshots/upto={upto}")
+    later = batches.where(F.col("batch") > upto).drop("batch")
+    return snapshot.select(*LOG_COLUMNS).unionByName(later.select(*LOG_COLUMNS))
+
+
+def compact_log(spark: SparkSession, log_dir: str) -> int | None:
+    """Fold every applied batch into one snapshot of winners; returns its batch id.
+
+    Readers then start from the snapshot and read only batches after it, so
+    their cost stays bounded by the history size instead of growing with
+    every batch ever applied.  Nothing is deleted: older batches stay where
+    they are and are simply no longer read.
+    """
+    top = _next_batch_id(spark, log_dir) - 1
+    if top < 0 or top == _latest_snapshot(spark, log_dir):
+        return None
+    winners = latest_lines(
+        read_log(spark, log_dir)
+    ).select(*LOG_COLUMNS)
+    winners.write.mode("overwrite").parquet(f"{log_dir}_snapshots/upto={top}")
+    return top
 
 
 def current_history(spark: SparkSession, log_dir: str, series: DataFrame | None = None) -> DataFrame:
@@ -52,8 +86,7 @@ def current_history(spark: SparkSession, log_dir: str, series: DataFrame | None
     """
     log = read_log(spark, log_dir)
     if log is None:
-        empty = spark.createDataFrame([], _history_schema())
-        return empty
+        return spark.createDataFrame([], _history_schema())
     if series is not None:
         log = log.join(series.select(*SERIES).distinct(), SERIES, "left_semi")
     return latest_lines(log).select(*HISTORY_COLUMNS)
@@ -78,10 +111,11 @@ def _history_schema():
 
 
 def _next_batch_id(spark: SparkSession, log_dir: str) -> int:
-    log = read_log(spark, log_dir)
-    if log is None:
+    try:
+        batches = spark.read.parquet(log_dir)
+    except AnalysisException:
         return 0
-    top = log.agg(F.max("batch")).first()[0]
+    top = batches.select("batch").distinct().agg(F.max("batch")).first()[0]
     return 0 if top is None else int(top) + 1
 
 
@@ -135,4 +169,5 @@ def upsert_loads(
         batch_id = first_id + i
         append_to_log(lines, log_dir, batch_id)
         chosen.write.mode("overwrite").parquet(f"{commit_dir}/batch={batch_id}")
+    compact_log(spark, log_dir)
     return current_history(spark, log_dir)

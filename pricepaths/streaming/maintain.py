@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricepaths.operators.history import SERIES, symbol_last_close
 from pricepaths.operators.returns import model_params
 from pricepaths.sources.landing import attach_series
-from pricepaths.streaming.history import append_to_log, current_history
+from pricepaths.streaming.history import append_to_log, compact_log, current_history, read_log
 
 DERIVED = ("latest_close", "model_params")
 
@@ -51,21 +51,31 @@ def model_params_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def apply_batch(
-    lines: DataFrame, batch_id: int, state_dir: str, derived: Iterable[str] = DERIVED
+    lines: DataFrame,
+    batch_id: int,
+    state_dir: str,
+    derived: Iterable[str] = DERIVED,
+    compact_every: int = 20,
 ) -> None:
-    """Apply one micro-batch of quote lines to the history and derived tables."""
+    """Apply one micro-batch of quote lines to the history and derived tables.
+
+    Every ``compact_every`` batches the log is folded into a snapshot, so
+    the per-batch reads stay bounded as the stream runs for months.
+    """
     spark = lines.sparkSession
     log_dir = f"{state_dir}/history_log"
     lines = lines.persist()
     try:
         append_to_log(lines, log_dir, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_log(spark, log_dir)
         touched = attach_series(lines.where(F.col("trade_date").isNotNull())).select(*SERIES).distinct()
         if "latest_close" in derived:
             # A symbol's latest close spans all its folders, not only the
             # ones this batch touched.
             symbols = touched.select("symbol").distinct()
             series = (
-                spark.read.parquet(log_dir)
+                read_log(spark, log_dir)
                 .select(*SERIES)
                 .distinct()
                 .join(symbols, "symbol", "left_semi")
@@ -87,6 +97,7 @@ def start_history_stream(
     derived: Iterable[str] = DERIVED,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Start maintaining the history (and ``derived`` tables) from a stream.
 
@@ -97,7 +108,7 @@ def start_history_stream(
     """
     derived = tuple(derived)
     writer = lines_stream.writeStream.foreachBatch(
-        lambda df, batch_id: apply_batch(df, batch_id, state_dir, derived)
+        lambda df, batch_id: apply_batch(df, batch_id, state_dir, derived, compact_every)
     ).option("checkpointLocation", f"{state_dir}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)

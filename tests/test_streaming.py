@@ -50,7 +50,7 @@ def test_out_of_order_stream_restart_and_repeats_match_batch_history(spark, data
     state = f"{scratch}/state"
     first, second = subset[:35], subset[35:]
     _land(lines, first, f"{landing}/a", seed=2)
-    q = sm.start_history_stream(_stream(spark, landing, lines.schema), state)
+    q = sm.start_history_stream(_stream(spark, landing, lines.schema), state, compact_every=2)
     q.awaitTermination()
     # After a stop, more loads land (one of them a second time) and the
     # stream restarts from its checkpoint.
@@ -84,3 +84,20 @@ def test_upsert_resumes_and_reapplying_is_a_no_op(spark, data_dir, scratch):
     assert _rows(result) == _rows(hist.load_price_history(lines))
     again = sh.upsert_loads(spark, lines, state, commits=3)
     assert _rows(again) == _rows(result)
+
+
+def test_compaction_keeps_the_history(spark, data_dir, scratch):
+    lines, loads = _loads(spark, data_dir)
+    loads.sort(key=lambda x: x[1])
+    log = f"{scratch}/log"
+    schema = lines.select("source_path", "loaded_at").schema
+    thirds = [loads[: len(loads) // 3], loads[len(loads) // 3 : 2 * len(loads) // 3], loads[2 * len(loads) // 3 :]]
+    for i, part in enumerate(thirds):
+        chosen = spark.createDataFrame(part, schema)
+        sh.append_to_log(lines.join(chosen, ["source_path", "loaded_at"], "left_semi"), log, i)
+        if i == 1:
+            assert sh.compact_log(spark, log) == 1
+    assert _rows(sh.current_history(spark, log)) == _rows(hist.load_price_history(lines))
+    assert sh.compact_log(spark, log) == 2
+    assert sh.compact_log(spark, log) is None
+    assert _rows(sh.current_history(spark, log)) == _rows(hist.load_price_history(lines))
