@@ -17,10 +17,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricepaths.operators.history import HISTORY_COLUMNS, SERIES, latest_lines
+from pricepaths.operators.history import HISTORY_COLUMNS, SERIES, SERIES_DAY, latest_lines
 from pricepaths.sources.landing import attach_series
 
 LOG_COLUMNS = [*HISTORY_COLUMNS, "line_no", "source_path"]
@@ -130,10 +130,10 @@ def upsert_loads(
     A load is all lines of one ``(source_path, loaded_at)``.  Pending loads
     are applied in ``loaded_at`` order, grouped into ``commits`` commits cut
     at approximate quantiles of ``loaded_at`` (one distributed aggregate).
-    Each commit appends the winners of its loads to the log and then records
-    the loads as applied, so a stopped run resumes from the first load that
-    was not committed; re-applying a load changes nothing.  Returns the
-    resulting history.
+    Each commit's winners go to the log as one batch, and only then are the
+    loads recorded as applied, so a stopped run resumes from the first load
+    that was not recorded; re-applying a load changes nothing.  All commits
+    of a run are ranked in one shuffle.  Returns the resulting history.
     """
     if commits < 1:
         raise ValueError("commits must be at least 1")
@@ -163,11 +163,26 @@ def upsert_loads(
     pending.withColumn("_commit", step).write.parquet(staged_dir)
     staged = spark.read.parquet(staged_dir)
     first_id = _next_batch_id(spark, log_dir)
-    for i in range(len(bounds) + 1):
-        chosen = staged.where(F.col("_commit") == i).select("source_path", "loaded_at")
-        lines = quote_lines.join(chosen, ["source_path", "loaded_at"], "left_semi")
-        batch_id = first_id + i
-        append_to_log(lines, log_dir, batch_id)
-        chosen.write.mode("overwrite").parquet(f"{commit_dir}/batch={batch_id}")
+    # One pass for all commits: every line is tagged with its commit, and
+    # winners are ranked per key within each commit.  Ranking per commit
+    # keeps each commit's own winners, as applying them one by one would.
+    tagged = attach_series(
+        quote_lines.where(F.col("trade_date").isNotNull()).join(staged, ["source_path", "loaded_at"])
+    ).withColumn("batch", (F.lit(first_id) + F.col("_commit")).cast("int"))
+    commit_first = Window.partitionBy("batch", *SERIES_DAY).orderBy(
+        F.col("loaded_at").desc(), F.col("line_no").asc_nulls_last(), F.col("source_path")
+    )
+    winners = (
+        tagged.withColumn("_rank", F.row_number().over(commit_first))
+        .where(F.col("_rank") == 1)
+        .select(*LOG_COLUMNS, "batch")
+    )
+    dynamic = {"partitionOverwriteMode": "dynamic"}
+    winners.write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(log_dir)
+    # Loads are recorded as applied only after the log holds their lines.
+    records = staged.withColumn("batch", (F.lit(first_id) + F.col("_commit")).cast("int"))
+    records.select("source_path", "loaded_at", "batch").write.mode("overwrite").options(
+        **dynamic
+    ).partitionBy("batch").parquet(commit_dir)
     compact_log(spark, log_dir)
     return current_history(spark, log_dir)
