@@ -18,14 +18,26 @@ from pricepaths.streaming import jobs as sj
 from pricepaths.streaming import maintain as sm
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def _table_stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    schema = read_table(spark, tables, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables)
-    )
+    """The table ``name`` of the warehouse as a file stream.
+
+    A table stored as a folder of Parquet files is streamed from that
+    folder; a table stored as one file is streamed from the warehouse
+    folder with a filter on its file name.
+    """
+    path = f"{tables.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 16)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables)
 
 
 def _run_history_stream(spark, tables, state_dir, derived):
