@@ -96,6 +96,16 @@ def pick_paths(legs: DataFrame) -> DataFrame:
     return legs.withColumn("picked_path", pick)
 
 
+def sample_paths(paths: DataFrame, legs: DataFrame, keys: Sequence[str] = LEG_KEYS) -> DataFrame:
+    """The picked path of every leg, selected from an existing paths table.
+
+    Equal to generating only the picked paths, because draws are hashed from
+    their keys; use it when the full paths table is already materialised.
+    """
+    picks = pick_paths(legs).select(*keys, F.col("picked_path").alias("path_id"))
+    return paths.join(picks, [*keys, "path_id"], "left_semi")
+
+
 def laplace_quantile(u: Column) -> Column:
     """Quantile of the Laplace distribution scaled to unit variance.
 

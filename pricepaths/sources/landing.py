@@ -44,10 +44,16 @@ QUOTE_LINE_COLUMNS = [
 ]
 
 
+def _symbol_glob(symbol: str) -> str:
+    # File names vary in case, so each letter matches either case.
+    return "".join(f"[{c.upper()}{c.lower()}]" if c.isalpha() else c for c in symbol)
+
+
 def read_daily_files(
     spark: SparkSession,
     paths: str | Iterable[str],
     price_type: str = "double",
+    symbols: Iterable[str] | None = None,
 ) -> DataFrame:
     """Scan ``daily_<SYMBOL>.csv`` files on any Hadoop URI into quote lines.
 
@@ -57,10 +63,23 @@ def read_daily_files(
     download is visible instead of silently skipped.  ``loaded_at`` is the
     file's modification time.  CSV readers do not expose line numbers, so
     ``line_no`` is NULL; within one load repeated dates carry equal values.
+
+    With ``symbols``, folders are read only for those tickers: each becomes
+    a case-insensitive file glob, so only the wanted files are listed and
+    read.
     """
     if isinstance(paths, str):
         paths = [paths]
-    paths = [p if not p.endswith("/") else p + "daily_*.csv" for p in paths]
+    wanted = sorted({s.strip().upper() for s in symbols if s.strip()}) if symbols is not None else None
+    expanded = []
+    for p in paths:
+        if not p.endswith("/"):
+            expanded.append(p)
+        elif wanted is None:
+            expanded.append(p + "daily_*.csv")
+        else:
+            expanded += [f"{p}daily_{_symbol_glob(s)}.csv" for s in wanted]
+    paths = expanded
     price = T.FloatType() if price_type == "float" else T.DoubleType()
     schema = T.StructType(
         [
@@ -96,6 +115,18 @@ def read_daily_files(
     )
 
 
+def only_symbols(prices: DataFrame, symbols: str | Iterable[str]) -> DataFrame:
+    """Rows of the given tickers; a string is a comma-separated list as typed.
+
+    Tickers are trimmed and upper-cased.  The filter is an ``IN`` list on
+    the symbol column, which Spark pushes below windows on the series key.
+    """
+    if isinstance(symbols, str):
+        symbols = symbols.split(",")
+    wanted = sorted({s.strip().upper() for s in symbols if s.strip()})
+    return prices.where(F.col("symbol").isin(wanted))
+
+
 def attach_series(quote_lines: DataFrame) -> DataFrame:
     """Add ``folder`` and ``symbol`` derived from each line's file URI."""
     return quote_lines.withColumn("folder", folder_from_path("source_path")).withColumn(

@@ -158,3 +158,14 @@ def test_laplace_shocks_have_unit_variance(spark):
     var = sum(x * x for x in z) / len(z)
     assert var == pytest.approx(1.0, rel=0.02)
     assert NormalDist().inv_cdf(0.5) == 0.0
+
+
+def test_sampling_from_all_paths_equals_generating_the_pick(spark):
+    legs = _legs(spark, [(j, p, f"S{p}", 8, 6, f"job{j}", 0.0, 0.02, 50.0, 1e4, 2)
+                         for j in range(1, 9) for p in range(1, 3)])
+    full = sc.sample_paths(_paths(legs), legs)
+    direct = sc.price_paths(sc.growth_factors(sc.scenario_draws(sc.pick_paths(legs), path_col="picked_path")))
+    cols = ["job_id", "position", "path_id", "day", "price"]
+    assert sorted(tuple(r) for r in full.select(*cols).collect()) == sorted(
+        tuple(r) for r in direct.select(*cols).collect()
+    )

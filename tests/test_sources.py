@@ -75,3 +75,20 @@ def test_standin_symbols_and_portfolios(spark):
     supplier = spark.createDataFrame([(k,) for k in range(0, 5)], "s_suppkey long")
     p = {r["symbol"]: (r["portfolio_id"], r["position"]) for r in standin_portfolios(supplier).collect()}
     assert p["S0000"] == (0, 1) and p["S0002"] == (0, 3) and p["S0004"] == (1, 2)
+
+
+def test_reading_only_some_symbols_matches_any_file_case(spark, scratch):
+    folder = f"{scratch}/some/"
+    header = "timestamp,open,high,low,close,volume\n"
+    _write(folder, "daily_MSFT.csv", header + "2019-11-20,1,1,1,10.0,5\n")
+    _write(folder, "daily_aapl.csv", header + "2019-11-20,1,1,1,20.0,5\n")
+    _write(folder, "daily_IBM.csv", header + "2019-11-20,1,1,1,30.0,5\n")
+    lines = read_daily_files(spark, folder, symbols=["msft", " AAPL"])
+    assert sorted(r["symbol"] for r in read_prices(lines).collect()) == ["AAPL", "MSFT"]
+
+
+def test_only_symbols_filters_a_typed_list(spark):
+    from pricepaths.sources.landing import only_symbols
+
+    df = spark.createDataFrame([("A",), ("B",), ("C",)], "symbol string")
+    assert sorted(r["symbol"] for r in only_symbols(df, " a, c ,").collect()) == ["A", "C"]
