@@ -20,6 +20,7 @@ SERIES = ("folder", "symbol")
 
 
 def quote_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed quote lines of the warehouse."""
     return read_table(spark, tables, "quote_lines")
 
 
@@ -62,46 +63,57 @@ def quarantine_quote_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def history_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Per series: loads, undated lines, repeats, revisions, NULL and zero closes."""
     return hist.history_quality(quote_lines(spark, tables))
 
 
 def load_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Dated prices whose close changed between loads, with first and final values."""
     return hist.load_revisions(quote_lines(spark, tables))
 
 
 def cross_folder_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Symbol-days whose current close differs between landing folders."""
     return hist.cross_folder_conflicts(history(spark, tables))
 
 
 def symbol_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """The company list matched against landed histories: where and when each symbol has data."""
     return hist.symbol_coverage(read_table(spark, tables, "listings"), history(spark, tables))
 
 
 def symbol_last_close(spark: SparkSession, tables: str) -> DataFrame:
+    """Each symbol's most recent known close across all folders."""
     return hist.symbol_last_close(history(spark, tables))
 
 
 def close_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Date and close of every history row, the input of all return math."""
     return ret.close_series(history(spark, tables), SERIES)
 
 
 def daily_change(spark: SparkSession, tables: str) -> DataFrame:
+    """Day-to-day change of the close within each series."""
     return ret.daily_change(history(spark, tables), SERIES)
 
 
 def daily_pct_change(spark: SparkSession, tables: str) -> DataFrame:
+    """Fractional day-to-day change of the close within each series."""
     return ret.daily_pct_change(history(spark, tables), SERIES)
 
 
 def log_returns(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily log return of the close, the quantity the model is fitted to."""
     return ret.log_returns(history(spark, tables), SERIES)
 
 
 def daily_returns(spark: SparkSession, tables: str) -> DataFrame:
+    """The return table of every series: close, change, fractional change, log return."""
     return ret.daily_returns(history(spark, tables), SERIES)
 
 
 def daily_returns_float(spark: SparkSession, tables: str) -> DataFrame:
+    """The return table from closes rounded to 32-bit floats, for single-precision parity."""
     return ret.daily_returns(history(spark, tables), SERIES, price_type="float")
 
 
@@ -111,16 +123,20 @@ def first_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def return_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, mean, sample variance and deviation of each series' log returns."""
     return ret.return_stats(daily_returns(spark, tables), SERIES)
 
 
 def drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Drift of each series: mean log return minus half its variance."""
     return ret.drift(return_stats(spark, tables)).select(*SERIES, "drift")
 
 
 def last_close(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest non-NULL close of each series, the start of every simulated path."""
     return ret.last_close(history(spark, tables), SERIES)
 
 
 def symbol_model_params(spark: SparkSession, tables: str) -> DataFrame:
+    """The fitted model of every series: statistics, drift and latest close."""
     return ret.model_params(history(spark, tables), SERIES)

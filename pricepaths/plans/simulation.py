@@ -57,6 +57,7 @@ def plan_jobs(quote_lines: DataFrame, sim_jobs: DataFrame) -> JobPlan:
 
 
 def _plan(spark: SparkSession, tables: str) -> JobPlan:
+    """The job plan of a warehouse folder."""
     return plan_jobs(read_table(spark, tables, "quote_lines"), read_table(spark, tables, "sim_jobs"))
 
 
@@ -75,6 +76,7 @@ def simulate_picked(legs: DataFrame) -> DataFrame:
 
 
 def signals_of(legs: DataFrame) -> DataFrame:
+    """Picked paths of ``legs`` with changes, momentum signal and outlook."""
     changes = bt.path_changes(simulate_picked(legs))
     return bt.trade_outlook(bt.momentum_signal(changes))
 
@@ -83,19 +85,23 @@ def signals_of(legs: DataFrame) -> DataFrame:
 
 
 def validate_jobs(spark: SparkSession, tables: str) -> DataFrame:
+    """Every job's normalised folder, symbol count and first failing reason."""
     return _plan(spark, tables).checked.select("job_id", "folder", "n_symbols", "valid", "reason")
 
 
 def job_legs(spark: SparkSession, tables: str) -> DataFrame:
+    """Every job's ordered legs and whether each has history in the job's folder."""
     return _plan(spark, tables).legs.select("job_id", "position", "symbol", "in_folder", "n_returns")
 
 
 def select_symbols(spark: SparkSession, tables: str) -> DataFrame:
+    """The history rows of every leg of every valid job."""
     p = _plan(spark, tables)
     return jb.select_symbols(p.valid_legs, p.history)
 
 
 def job_model_params(spark: SparkSession, tables: str) -> DataFrame:
+    """The fitted model of the series behind every leg of every valid job."""
     return _plan(spark, tables).valid_legs.select(
         *LEG, "symbol", "n_returns", "mean", "variance", "stddev", "drift", "last_close"
     )
@@ -105,11 +111,13 @@ def job_model_params(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scenario_draws(spark: SparkSession, tables: str) -> DataFrame:
+    """The uniform draw behind every simulated day of every path of every valid leg."""
     draws = sc.scenario_draws(_plan(spark, tables).valid_legs)
     return draws.select(*LEG, "symbol", "path_id", "day", "u")
 
 
 def growth_factors(spark: SparkSession, tables: str) -> DataFrame:
+    """Each draw turned into a daily growth factor of the leg's log-normal model."""
     draws = sc.scenario_draws(_plan(spark, tables).valid_legs)
     return sc.growth_factors(draws).select(*LEG, "symbol", "path_id", "day", "u", "factor")
 
@@ -122,16 +130,19 @@ def growth_factors_custom(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def price_paths(spark: SparkSession, tables: str) -> DataFrame:
+    """Growth factors compounded into price paths that start at the latest close."""
     paths = simulate(_plan(spark, tables).valid_legs)
     return paths.select(*LEG, "symbol", "path_id", "day", "factor", "price")
 
 
 def factor_arrays(spark: SparkSession, tables: str) -> DataFrame:
+    """Each simulated day's growth factors of all paths as one array in path order."""
     factors = sc.growth_factors(sc.scenario_draws(_plan(spark, tables).valid_legs))
     return rs.paths_to_arrays(factors, "factor", name="factors")
 
 
 def paths_to_arrays(spark: SparkSession, tables: str) -> DataFrame:
+    """Each simulated day's prices of all paths as one array in path order."""
     return rs.paths_to_arrays(simulate(_plan(spark, tables).valid_legs), "price", name="prices")
 
 
@@ -142,6 +153,7 @@ def paths_to_wide(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def path_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per path: count, mean, deviation, extremes and percentiles of its prices."""
     return sm.path_summary(simulate(_plan(spark, tables).valid_legs))
 
 
@@ -163,33 +175,39 @@ def scenario_outlook(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sample_paths(spark: SparkSession, tables: str) -> DataFrame:
+    """The one picked path of every leg, the track the strategy trades."""
     picked = simulate_picked(_plan(spark, tables).valid_legs)
     return picked.select(*LEG, "symbol", "day", "path_id", "price")
 
 
 def path_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Change and fractional change along each picked path, 0 on day 1."""
     changes = bt.path_changes(simulate_picked(_plan(spark, tables).valid_legs))
     return changes.select(*LEG, "symbol", "day", "price", "change", "pct_change")
 
 
 def momentum_signal(spark: SparkSession, tables: str) -> DataFrame:
+    """The momentum signal recurrence along each picked path."""
     changes = bt.path_changes(simulate_picked(_plan(spark, tables).valid_legs))
     return bt.momentum_signal(changes).select(*LEG, "symbol", "day", "price", "pct_change", "signal")
 
 
 def momentum_signal_mean(spark: SparkSession, tables: str) -> DataFrame:
+    """The running-mean variant of the momentum signal."""
     changes = bt.path_changes(simulate_picked(_plan(spark, tables).valid_legs))
     signals = bt.momentum_signal(changes, mode="mean")
     return signals.select(*LEG, "symbol", "day", "price", "pct_change", "signal")
 
 
 def trade_outlook(spark: SparkSession, tables: str) -> DataFrame:
+    """BUY or SELL for every observation from the sign of its signal."""
     return signals_of(_plan(spark, tables).valid_legs).select(
         *LEG, "symbol", "day", "signal", "outlook"
     )
 
 
 def trade_sequence(spark: SparkSession, tables: str) -> DataFrame:
+    """The order in which each job spends its shared cash: by day, then position."""
     return bt.trade_sequence(_plan(spark, tables).valid_legs)
 
 
@@ -211,18 +229,22 @@ _BUY_SELL = ["job_id", "seq", "day", "position", "symbol", "price", "signal", "q
 
 
 def ledger_buys(spark: SparkSession, tables: str) -> DataFrame:
+    """The purchase decisions of the ledger, zero-share buys included."""
     return bt.ledger_buys(_ledger(spark, tables)).select(*_BUY_SELL, "insufficient_funds")
 
 
 def ledger_sells(spark: SparkSession, tables: str) -> DataFrame:
+    """The ordinary sales of the ledger (not the final liquidation)."""
     return bt.ledger_sells(_ledger(spark, tables)).select(*_BUY_SELL)
 
 
 def holdings(spark: SparkSession, tables: str) -> DataFrame:
+    """Shares of the symbol held after every ledger row."""
     return bt.holdings(_ledger(spark, tables)).select("job_id", "seq", "symbol", "quantity", "held")
 
 
 def final_liquidation(spark: SparkSession, tables: str) -> DataFrame:
+    """The closing sales that turn every holding into cash after the last day."""
     return bt.final_liquidation(_ledger(spark, tables)).select(
         "job_id", "seq", "day", "position", "symbol", "price", "quantity", "market_cost", "cash"
     )
@@ -242,6 +264,7 @@ def portfolio_pnl(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ledger_first_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The first 252 rows per symbol of each ledger, as a report shows them."""
     return bt.ledger_first_rows(_ledger(spark, tables))
 
 
@@ -255,6 +278,7 @@ def _history_signals(p: JobPlan) -> DataFrame:
 
 
 def history_momentum_signal(spark: SparkSession, tables: str) -> DataFrame:
+    """The momentum signal replayed on each job's actual last T closes."""
     return _history_signals(_plan(spark, tables)).select(
         *LEG, "symbol", "day", "trade_date", "price", "pct_change", "signal"
     )
@@ -267,10 +291,12 @@ def _history_ledger(p: JobPlan) -> DataFrame:
 
 
 def history_backtest_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    """The trade ledger of the rule replayed on each job's actual last T closes."""
     return _history_ledger(_plan(spark, tables))
 
 
 def history_backtest_pnl(spark: SparkSession, tables: str) -> DataFrame:
+    """Profit or loss of the rule replayed on each job's actual last T closes."""
     p = _plan(spark, tables)
     return bt.portfolio_pnl(_history_ledger(p), _job_funds(p))
 
