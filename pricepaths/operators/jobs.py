@@ -10,7 +10,7 @@ the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepaths.functions.draws import seed_tag
@@ -83,21 +83,26 @@ def job_legs(jobs: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
+def _reason(days, paths, funds, n_symbols, missing, short):
+    return (
+        F.when(days.isNull() | (days < 1), F.lit("bad_days"))
+        .when(paths.isNull() | (paths < 1), F.lit("bad_iterations"))
+        .when(funds.isNull() | (funds <= 0), F.lit("bad_funds"))
+        .when(n_symbols == 0, F.lit("no_symbols"))
+        .when(F.coalesce(missing, F.lit(False)), F.lit("missing_history"))
+        .when(F.coalesce(short, F.lit(False)), F.lit("short_history"))
+    )
+
+
 def validate_jobs(jobs: DataFrame, legs: DataFrame) -> DataFrame:
     """Each parsed job with ``n_symbols``, ``valid`` and the first failing reason."""
     per_job = legs.groupBy("job_id").agg(
         F.max(~F.col("in_folder")).alias("_missing"),
         F.max(F.col("in_folder") & ~F.col("usable")).alias("_short"),
     )
-    days, paths, funds = F.col("days"), F.col("iterations"), F.col("funds")
     n_symbols = F.size("symbol_list")
-    reason = (
-        F.when(days.isNull() | (days < 1), F.lit("bad_days"))
-        .when(paths.isNull() | (paths < 1), F.lit("bad_iterations"))
-        .when(funds.isNull() | (funds <= 0), F.lit("bad_funds"))
-        .when(n_symbols == 0, F.lit("no_symbols"))
-        .when(F.coalesce(F.col("_missing"), F.lit(False)), F.lit("missing_history"))
-        .when(F.coalesce(F.col("_short"), F.lit(False)), F.lit("short_history"))
+    reason = _reason(
+        F.col("days"), F.col("iterations"), F.col("funds"), n_symbols, F.col("_missing"), F.col("_short")
     )
     return (
         jobs.join(per_job, "job_id", "left")
@@ -108,21 +113,32 @@ def validate_jobs(jobs: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
-def valid_legs(checked_jobs: DataFrame, legs: DataFrame) -> DataFrame:
+def valid_legs(jobs: DataFrame, legs: DataFrame) -> DataFrame:
     """Legs of valid jobs with everything a simulation needs.
 
     Columns: job_id, position, symbol, folder, n_symbols (K), days (T),
-    paths (N), funds, seed_tag, and the series model.
+    paths (N), funds, seed_tag, and the series model.  The job-level checks
+    are windows over the job's own legs (K rows), so the leg table -- and the
+    history and model fit behind it -- is planned once, not once more for a
+    separate validation branch.  ``jobs`` is the parsed job list.
     """
-    valid = checked_jobs.where("valid").select(
+    job = Window.partitionBy("job_id")
+    flagged = legs.withColumn("_missing", F.max(~F.col("in_folder")).over(job)).withColumn(
+        "_short", F.max(F.col("in_folder") & ~F.col("usable")).over(job)
+    )
+    args = jobs.select(
         "job_id",
-        "n_symbols",
+        F.size("symbol_list").cast("int").alias("n_symbols"),
         F.col("days").cast("int").alias("days"),
         F.col("iterations").cast("int").alias("paths"),
         "funds",
         seed_tag("seed", "job_id").alias("seed_tag"),
     )
-    return legs.join(valid, "job_id").select(
+    joined = flagged.join(args, "job_id")
+    reason = _reason(
+        F.col("days"), F.col("paths"), F.col("funds"), F.col("n_symbols"), F.col("_missing"), F.col("_short")
+    )
+    return joined.where(reason.isNull()).select(
         "job_id",
         "position",
         "symbol",

@@ -53,7 +53,7 @@ def plan_jobs(quote_lines: DataFrame, sim_jobs: DataFrame) -> JobPlan:
     params = ret.model_params(history)
     legs = jb.job_legs(jobs, params)
     checked = jb.validate_jobs(jobs, legs)
-    return JobPlan(history, jobs, legs, checked, jb.valid_legs(checked, legs))
+    return JobPlan(history, jobs, legs, checked, jb.valid_legs(jobs, legs))
 
 
 def _plan(spark: SparkSession, tables: str) -> JobPlan:
@@ -251,7 +251,9 @@ def final_liquidation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _job_funds(p: JobPlan) -> DataFrame:
-    return p.checked.where("valid").select("job_id", "funds")
+    # From the job list itself: P&L joins it to ledgers, which hold valid
+    # jobs only, so no second validation branch enters the plan.
+    return p.jobs.select("job_id", "funds")
 
 
 def portfolio_pnl(spark: SparkSession, tables: str) -> DataFrame:
@@ -285,9 +287,7 @@ def history_momentum_signal(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _history_ledger(p: JobPlan) -> DataFrame:
-    per_job = p.valid_legs.select("job_id", "funds", "n_symbols").distinct()
-    signals = _history_signals(p).join(per_job, "job_id")
-    return bt.backtest_ledger(signals, extra=["trade_date"])
+    return bt.backtest_ledger(_history_signals(p), extra=["trade_date"])
 
 
 def history_backtest_ledger(spark: SparkSession, tables: str) -> DataFrame:
@@ -308,7 +308,8 @@ def trial_pnl_spread(spark: SparkSession, tables: str) -> DataFrame:
     """Spread of P&L over repeated trials of equal job arguments."""
     p = _plan(spark, tables)
     pnl = bt.portfolio_pnl(bt.backtest_ledger(signals_of(p.valid_legs)), _job_funds(p))
-    args = p.checked.where("valid").select(
+    # Arguments from the parsed job list; the P&L holds valid jobs only.
+    args = p.jobs.select(
         "job_id",
         "folder",
         F.array_join("symbol_list", ",").alias("symbols"),
@@ -344,7 +345,7 @@ def run_jobs(quote_lines: DataFrame, sim_jobs: DataFrame, run_dir: str) -> DataF
     p = plan_jobs(quote_lines, sim_jobs)
     legs_all = materialise(p.legs, f"{run_dir}/legs")
     checked = materialise(jb.validate_jobs(p.jobs, legs_all), f"{run_dir}/validation")
-    legs = jb.valid_legs(checked, legs_all)
+    legs = jb.valid_legs(p.jobs, legs_all)
     outlook = sm.scenario_outlook(sm.path_summary(simulate(legs)), legs)
     write_results(outlook, f"{run_dir}/outlook")
     write_results(bt.backtest_ledger(signals_of(legs)), f"{run_dir}/ledger")
@@ -438,7 +439,7 @@ def batch_runs(spark: SparkSession, tables: str, state_dir: str | None = None) -
         todo = todo.join(finished.select("job_id"), "job_id", "left_anti")
     todo = materialise(todo, f"{run}/todo")
     if not todo.isEmpty():
-        legs = jb.valid_legs(checked.join(todo, "job_id", "left_semi"), legs_all)
+        legs = jb.valid_legs(p.jobs.join(todo, "job_id", "left_semi"), legs_all)
         write_results(sm.scenario_outlook(sm.path_summary(simulate(legs)), legs), f"{run}/outlook")
         write_results(bt.backtest_ledger(signals_of(legs)), f"{run}/ledger")
         ledger = spark.read.parquet(f"{run}/ledger")
