@@ -75,6 +75,12 @@ def simulate_picked(legs: DataFrame) -> DataFrame:
     )
 
 
+def outlook_of(legs: DataFrame) -> DataFrame:
+    """Worst / average / best case per leg from all of its simulated paths."""
+    carried = ["days", "paths", "last_close"]
+    return sm.scenario_outlook(sm.path_summary(simulate(legs), carry=carried))
+
+
 def signals_of(legs: DataFrame) -> DataFrame:
     """Picked paths of ``legs`` with changes, momentum signal and outlook."""
     changes = bt.path_changes(simulate_picked(legs))
@@ -165,7 +171,7 @@ def path_fan(spark: SparkSession, tables: str) -> DataFrame:
 def scenario_outlook(spark: SparkSession, tables: str) -> DataFrame:
     """Worst / average / best case per leg, written as the outlook table."""
     legs = _plan(spark, tables).valid_legs
-    outlook = sm.scenario_outlook(sm.path_summary(simulate(legs)), legs)
+    outlook = outlook_of(legs)
     run = new_run_dir(spark, "outlook")
     write_results(outlook, f"{run}/outlook")
     return spark.read.parquet(f"{run}/outlook")
@@ -346,7 +352,7 @@ def run_jobs(quote_lines: DataFrame, sim_jobs: DataFrame, run_dir: str) -> DataF
     legs_all = materialise(p.legs, f"{run_dir}/legs")
     checked = materialise(jb.validate_jobs(p.jobs, legs_all), f"{run_dir}/validation")
     legs = jb.valid_legs(p.jobs, legs_all)
-    outlook = sm.scenario_outlook(sm.path_summary(simulate(legs)), legs)
+    outlook = outlook_of(legs)
     write_results(outlook, f"{run_dir}/outlook")
     write_results(bt.backtest_ledger(signals_of(legs)), f"{run_dir}/ledger")
     ledger = spark.read.parquet(f"{run_dir}/ledger")
@@ -375,7 +381,7 @@ def write_results_job(spark: SparkSession, tables: str) -> DataFrame:
     ledger = bt.backtest_ledger(signals_of(legs))
     tables_out = {
         "history": (p.history, "parquet", ["symbol"]),
-        "outlook": (sm.scenario_outlook(sm.path_summary(simulate(legs)), legs), "csv", []),
+        "outlook": (outlook_of(legs), "csv", []),
         "ledger": (ledger, "parquet", ["job_id"]),
         "pnl": (bt.portfolio_pnl(ledger, legs.select("job_id", "funds").distinct()), "csv", []),
     }
@@ -440,7 +446,7 @@ def batch_runs(spark: SparkSession, tables: str, state_dir: str | None = None) -
     todo = materialise(todo, f"{run}/todo")
     if not todo.isEmpty():
         legs = jb.valid_legs(p.jobs.join(todo, "job_id", "left_semi"), legs_all)
-        write_results(sm.scenario_outlook(sm.path_summary(simulate(legs)), legs), f"{run}/outlook")
+        write_results(outlook_of(legs), f"{run}/outlook")
         write_results(bt.backtest_ledger(signals_of(legs)), f"{run}/ledger")
         ledger = spark.read.parquet(f"{run}/ledger")
         funds = checked.join(todo, "job_id", "left_semi").select("job_id", "funds")
