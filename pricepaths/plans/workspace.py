@@ -45,11 +45,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def attempt_dir(path: str) -> str:
+    """A fresh sub-folder of ``path`` for one attempt at writing it.
+
+    Batch writes that may be repeated after a failure each go to their own
+    attempt folder instead of replacing an earlier one; readers treat equal
+    rows of two attempts as one, so nothing is ever deleted.
+    """
+    return f"{path}/attempt=a{uuid.uuid4().hex[:12]}"
+
+
 def materialise(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back, cutting its lineage.
 
     Used between stages of long jobs: a lost executor then recomputes from
     the written table instead of from the raw landing files.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepaths.operators.history import HISTORY_COLUMNS, SERIES, SERIES_DAY, latest_lines
+from pricepaths.plans.workspace import attempt_dir
 from pricepaths.sources.landing import attach_series
 
 LOG_COLUMNS = [*HISTORY_COLUMNS, "line_no", "source_path"]
@@ -35,7 +36,9 @@ def batch_winners(lines: DataFrame) -> DataFrame:
 def append_to_log(lines: DataFrame, log_dir: str, batch_id: int) -> None:
     """Apply ``lines`` as batch ``batch_id``; re-running the same batch is a no-op."""
     winners = batch_winners(lines).sortWithinPartitions("folder", "symbol", "trade_date")
-    winners.write.mode("overwrite").parquet(f"{log_dir}/batch={int(batch_id)}")
+    # A repeated attempt at the same batch writes beside the first one; the
+    # winner rule makes the copies collapse.
+    winners.write.parquet(attempt_dir(f"{log_dir}/batch={int(batch_id)}"))
 
 
 def _latest_snapshot(spark: SparkSession, log_dir: str) -> int | None:
@@ -55,9 +58,9 @@ def read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
         return None
     upto = _latest_snapshot(spark, log_dir)
     if upto is None:
-        return batches.drop("batch")
+        return batches.drop("batch", "attempt")
     snapshot = spark.read.parquet(f"{log_dir}_snapshots/upto={upto}")
-    later = batches.where(F.col("batch") > upto).drop("batch")
+    later = batches.where(F.col("batch") > upto).drop("batch", "attempt")
     return snapshot.select(*LOG_COLUMNS).unionByName(later.select(*LOG_COLUMNS))
 
 
@@ -75,7 +78,7 @@ def compact_log(spark: SparkSession, log_dir: str) -> int | None:
     winners = latest_lines(
         read_log(spark, log_dir)
     ).select(*LOG_COLUMNS)
-    winners.write.mode("overwrite").parquet(f"{log_dir}_snapshots/upto={top}")
+    winners.write.parquet(f"{log_dir}_snapshots/upto={top}")
     return top
 
 
@@ -177,12 +180,14 @@ def upsert_loads(
         .where(F.col("_rank") == 1)
         .select(*LOG_COLUMNS, "batch")
     )
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    winners.write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(log_dir)
+    attempt = "a" + uuid.uuid4().hex[:12]
+    winners.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
+        "batch", "attempt"
+    ).parquet(log_dir)
     # Loads are recorded as applied only after the log holds their lines.
     records = staged.withColumn("batch", (F.lit(first_id) + F.col("_commit")).cast("int"))
-    records.select("source_path", "loaded_at", "batch").write.mode("overwrite").options(
-        **dynamic
-    ).partitionBy("batch").parquet(commit_dir)
+    records.select("source_path", "loaded_at", "batch").withColumn("attempt", F.lit(attempt)).write.mode(
+        "append"
+    ).partitionBy("batch", "attempt").parquet(commit_dir)
     compact_log(spark, log_dir)
     return current_history(spark, log_dir)

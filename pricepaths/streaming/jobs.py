@@ -16,13 +16,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pricepaths.plans.workspace import attempt_dir
+
 
 def emitted_results(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Every result row emitted so far."""
     try:
-        return spark.read.parquet(f"{state_dir}/results").drop("batch")
+        rows = spark.read.parquet(f"{state_dir}/results")
     except AnalysisException:
         return None
+    # A batch retried after a failure leaves equal rows in two attempts.
+    return rows.drop("batch", "attempt").dropDuplicates(["job_id"])
 
 
 def start_job_stream(
@@ -42,8 +46,8 @@ def start_job_stream(
             fresh = batch.join(done.select("job_id"), "job_id", "left_anti")
         if fresh.isEmpty():
             return
-        pnl = run_jobs(quote_lines, fresh, f"{state_dir}/runs/batch={int(batch_id)}")
-        pnl.write.mode("overwrite").parquet(f"{state_dir}/results/batch={int(batch_id)}")
+        pnl = run_jobs(quote_lines, fresh, attempt_dir(f"{state_dir}/runs/batch={int(batch_id)}"))
+        pnl.write.parquet(attempt_dir(f"{state_dir}/results/batch={int(batch_id)}"))
 
     writer = jobs_stream.writeStream.foreachBatch(apply).option(
         "checkpointLocation", f"{state_dir}/checkpoint"

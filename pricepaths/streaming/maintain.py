@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricepaths.operators.history import SERIES, symbol_last_close
 from pricepaths.operators.returns import model_params
+from pricepaths.plans.workspace import attempt_dir
 from pricepaths.sources.landing import attach_series
 from pricepaths.streaming.history import append_to_log, compact_log, current_history, read_log
 
@@ -37,7 +38,9 @@ def _newest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFram
     except AnalysisException:
         return None
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "batch")
+    # Attempts of one batch hold equal rows, so any one of them will do.
+    ranked = df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
+    return ranked.drop("_rank", "batch", "attempt")
 
 
 def latest_close_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -81,11 +84,11 @@ def apply_batch(
                 .join(symbols, "symbol", "left_semi")
             )
             latest = symbol_last_close(current_history(spark, log_dir, series))
-            latest.write.mode("overwrite").parquet(f"{state_dir}/latest_close/batch={int(batch_id)}")
+            latest.write.parquet(attempt_dir(f"{state_dir}/latest_close/batch={int(batch_id)}"))
         if "model_params" in derived:
             history = current_history(spark, log_dir, touched)
-            model_params(history).write.mode("overwrite").parquet(
-                f"{state_dir}/model_params/batch={int(batch_id)}"
+            model_params(history).write.parquet(
+                attempt_dir(f"{state_dir}/model_params/batch={int(batch_id)}")
             )
     finally:
         lines.unpersist()
