@@ -5,7 +5,6 @@ import math
 from statistics import NormalDist
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricepaths.functions.draws import hash_uniform
 from pricepaths.functions.normal import normal_quantile

@@ -3,7 +3,6 @@
 import datetime
 import os
 
-from pyspark.sql import functions as F
 
 from pricepaths.operators import history as hist
 from pricepaths.sinks.results import write_results
