@@ -201,3 +201,23 @@ def test_flat_price_edge_cases(spark, prices, day1, day2, liquidation, cash_befo
     assert ledger[5]["cash"] == pytest.approx(cash_before)
     assert ledger[8]["cash"] == pytest.approx(cash_after)
     assert [r["insufficient_funds"] for r in ledger[3:6]] == short
+
+
+def test_standin_path_golden(spark, data_dir):
+    import os
+
+    from pricepaths.operators import returns as ret
+    from pricepaths.plans import standin
+
+    tables = os.path.join(data_dir, "sf0.01")
+    model = ret.model_params(standin.standin_prices(spark, tables), ("symbol",))
+    legs = (
+        model.where("symbol = 'S0000'")
+        .selectExpr("*", "20 AS days", "10 AS paths", "'42' AS seed_tag")
+    )
+    keys = ("symbol",)
+    paths = sc.price_paths(sc.growth_factors(sc.scenario_draws(legs, keys=keys)), keys=keys)
+    rows = {r["day"]: r for r in paths.where("path_id = 1 AND day <= 2").collect()}
+    assert rows[1]["u"] == 0.35791905998714457 and rows[1]["price"] == 92.0
+    assert rows[2]["u"] == 0.9501224629929196
+    assert rows[2]["price"] == pytest.approx(98.11737326000761, rel=1e-12)
