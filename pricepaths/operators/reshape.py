@@ -1,7 +1,7 @@
 """Per-day matrix views of scenario tables: arrays in path order, wide columns.
 
 Scenario tables stay long (one row per path and day).  These views give the
-original per-day matrix layout on request; each group holds the ``N`` paths
+classic per-day matrix layout on request; each group holds the ``N`` paths
 of one day, so its size is set by the job's arguments, not by the data.
 """
 

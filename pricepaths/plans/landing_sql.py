@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landing-zone jobs.
+"""DuckDB statements of the landing-zone jobs, used as their tests.
 
 Each constant computes the same rows as the job of the same name in
 :mod:`pricepaths.plans.landing`, over views named after the warehouse

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the simulation jobs.
+"""DuckDB statements of the simulation jobs, used as their tests.
 
 Each constant computes the same rows as the job of the same name in
 :mod:`pricepaths.plans.simulation`.  Draws use the same key hash, so the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stand-in and history-replay jobs."""
+"""DuckDB statements of the stand-in and history-replay jobs, used as their tests."""
 
 from pricepaths.plans.simulation_sql import JOBS, _Z, _uniform
 

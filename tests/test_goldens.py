@@ -1,4 +1,4 @@
-"""Published figures of the original application, reproduced exactly."""
+"""Known-good figures of the model and the momentum rule, reproduced exactly."""
 
 import datetime
 import math
@@ -14,7 +14,7 @@ from pricepaths.operators import scenarios as sc
 from pricepaths.operators import summary as sm
 
 
-def test_float_returns_match_published_digits(spark):
+def test_float_returns_match_known_digits(spark):
     closes = [89.813, 89.625, 91.688, 91.125, 90.188]
     days = [datetime.date(1999, 11, d) for d in (22, 23, 24, 26, 29)]
     history = spark.createDataFrame(
@@ -52,7 +52,7 @@ def test_growth_factor_golden(spark):
     assert sc.growth_factors(draws).first()["factor"] == 0.9215776135302319
 
 
-def test_normal_quantile_equals_wichura_reference(spark):
+def test_normal_quantile_equals_the_stdlib_algorithm(spark):
     us = [1e-300, 1e-20, 1e-10, 1e-5, 0.001, 0.02425, 0.075, 0.3, 0.5, 0.5 + 1e-9, 0.7, 0.925,
           0.97575, 0.999, 1 - 1e-10, 1 - 1e-16]
     df = spark.createDataFrame([(u,) for u in us], "u double")
@@ -84,7 +84,7 @@ MATRIX = {
 START = 149.6199951171875
 
 
-def test_outlook_of_published_price_matrix(spark):
+def test_outlook_of_a_known_price_matrix(spark):
     rows = [(1, 1, "MSFT", p, 1, START) for p in MATRIX]
     rows += [(1, 1, "MSFT", p, d + 2, v) for p, vs in MATRIX.items() for d, v in enumerate(vs)]
     paths = spark.createDataFrame(
@@ -103,7 +103,7 @@ def test_outlook_of_published_price_matrix(spark):
     assert out["best_pct"] == pytest.approx(4.464398096337058, rel=1e-14)
 
 
-# Price tracks of the published 20-day run; positions AMZN 1, AAPL 2, MSFT 3.
+# Price tracks of a known 20-day run; positions AMZN 1, AAPL 2, MSFT 3.
 TRACKS = [
     (1745.530029296875, 263.19000244140625, 149.6199951171875),
     (1821.1505181370044, 245.86861972824198, 151.51272810879016),
@@ -157,7 +157,7 @@ def _ledger(spark, tracks, symbols):
     return signals, bt.backtest_ledger(signals).orderBy("seq").collect()
 
 
-def test_published_signals(spark):
+def test_known_signals(spark):
     signals, _ = _ledger(spark, TRACKS, ["AMZN", "AAPL", "MSFT"])
     amzn = [r["signal"] for r in signals.where("position = 1").orderBy("day").collect()][:4]
     assert amzn[0] == 0.0
@@ -166,7 +166,7 @@ def test_published_signals(spark):
     )
 
 
-def test_published_ledger_is_exact(spark):
+def test_known_ledger_is_exact(spark):
     _, ledger = _ledger(spark, TRACKS, ["AMZN", "AAPL", "MSFT"])
     assert len(ledger) == 63
     for day in range(20):
