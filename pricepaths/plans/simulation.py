@@ -340,6 +340,15 @@ def trial_pnl_spread(spark: SparkSession, tables: str) -> DataFrame:
 def run_jobs(quote_lines: DataFrame, sim_jobs: DataFrame, run_dir: str) -> DataFrame:
     """The whole simulation chain for every valid job of ``sim_jobs``.
 
+    Builds the history and model of the series the jobs name, then runs
+    :func:`run_jobs_on_model`.  Returns the P&L read back.
+    """
+    return run_jobs_on_model(plan_jobs(quote_lines, sim_jobs), run_dir)
+
+
+def run_jobs_on_model(p: JobPlan, run_dir: str) -> DataFrame:
+    """Validation, paths, outlook, ledger and P&L of the jobs of a plan.
+
     Writes, below ``run_dir``: ``legs`` (every leg with its series model),
     ``validation`` (every job with its reason), ``outlook`` (per leg),
     ``ledger`` and ``pnl`` (per job), and returns the P&L read back.  The
@@ -347,8 +356,7 @@ def run_jobs(quote_lines: DataFrame, sim_jobs: DataFrame, run_dir: str) -> DataF
     executor recomputes the path stages from that table, not from the
     landing files.
     """
-    spark = quote_lines.sparkSession
-    p = plan_jobs(quote_lines, sim_jobs)
+    spark = p.jobs.sparkSession
     legs_all = materialise(p.legs, f"{run_dir}/legs")
     checked = materialise(jb.validate_jobs(p.jobs, legs_all), f"{run_dir}/validation")
     legs = jb.valid_legs(p.jobs, legs_all)
@@ -361,6 +369,15 @@ def run_jobs(quote_lines: DataFrame, sim_jobs: DataFrame, run_dir: str) -> DataF
     return spark.read.parquet(f"{run_dir}/pnl")
 
 
+def plan_jobs_on_model(sim_jobs: DataFrame, params: DataFrame) -> JobPlan:
+    """A job plan over an already fitted model table (one row per series)."""
+    jobs = jb.parse_jobs(sim_jobs)
+    legs = jb.job_legs(jobs, params)
+    checked = jb.validate_jobs(jobs, legs)
+    empty_history = params.select("folder", "symbol").limit(0)
+    return JobPlan(empty_history, jobs, legs, checked, jb.valid_legs(jobs, legs))
+
+
 def forecast_and_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """History to outlook, ledger and P&L for every valid job."""
     return run_jobs(

@@ -76,14 +76,34 @@ def upsert_price_history(spark: SparkSession, tables: str, state_dir: str | None
     return sh.upsert_loads(spark, read_table(spark, tables, "quote_lines"), state_dir)
 
 
+def _fitted_model(spark: SparkSession, tables: str, state_dir: str) -> DataFrame:
+    """The series model of the whole landing zone, fitted once per state folder."""
+    from pyspark.errors import AnalysisException
+
+    from pricepaths.operators import history as hist
+    from pricepaths.operators import returns as ret
+
+    path = f"{state_dir}/model"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        model = ret.model_params(hist.load_price_history(read_table(spark, tables, "quote_lines")))
+        model.write.parquet(path)
+        return spark.read.parquet(path)
+
+
+def _run_on_model(jobs: DataFrame, model: DataFrame, run_dir: str) -> DataFrame:
+    return simulation.run_jobs_on_model(simulation.plan_jobs_on_model(jobs, model), run_dir)
+
+
 def stream_job_results(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
     """Run submitted jobs from the job stream, each exactly once."""
     state_dir = state_dir or new_run_dir(spark, "stream_job_results")
     query = sj.start_job_stream(
         _table_stream(spark, tables, "sim_jobs"),
-        read_table(spark, tables, "quote_lines"),
+        _fitted_model(spark, tables, state_dir),
         state_dir,
-        simulation.run_jobs,
+        _run_on_model,
     )
     query.awaitTermination()
     if query.exception() is not None:

@@ -31,12 +31,20 @@ def emitted_results(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 def start_job_stream(
     jobs_stream: DataFrame,
-    quote_lines: DataFrame,
+    model: DataFrame,
     state_dir: str,
     run_jobs: Callable[[DataFrame, DataFrame, str], DataFrame],
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Run every submitted job once; ``run_jobs(quote_lines, jobs, run_dir)`` returns P&L rows."""
+    """Run every submitted job once against the series model table ``model``.
+
+    ``model`` has one row per series (folder, symbol, n_returns, mean,
+    variance, stddev, drift, last_close): a table fitted once from the
+    landed history, or the one :mod:`pricepaths.streaming.maintain` keeps
+    current.  ``run_jobs(jobs, model, run_dir)`` returns the P&L rows of the
+    valid jobs, so each micro-batch costs only its own jobs and never
+    rescans the landing zone.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -46,7 +54,7 @@ def start_job_stream(
             fresh = batch.join(done.select("job_id"), "job_id", "left_anti")
         if fresh.isEmpty():
             return
-        pnl = run_jobs(quote_lines, fresh, attempt_dir(f"{state_dir}/runs/batch={int(batch_id)}"))
+        pnl = run_jobs(fresh, model, attempt_dir(f"{state_dir}/runs/batch={int(batch_id)}"))
         pnl.write.parquet(attempt_dir(f"{state_dir}/results/batch={int(batch_id)}"))
 
     writer = jobs_stream.writeStream.foreachBatch(apply).option(

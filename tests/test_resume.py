@@ -17,12 +17,20 @@ def test_job_stream_emits_each_job_once_across_restarts(spark, data_dir, scratch
     landing, state = f"{scratch}/jobs", f"{scratch}/state"
     jobs.where(F.col("job_id") == ids[0]).write.parquet(f"{landing}/a")
     stream = lambda: spark.readStream.schema(jobs.schema).option("recursiveFileLookup", "true").parquet(landing)
-    q = sj.start_job_stream(stream(), quote_lines, state, simulation.run_jobs)
+    from pricepaths.operators import history as hist
+    from pricepaths.operators import returns as ret
+
+    model = ret.model_params(hist.load_price_history(quote_lines))
+
+    def run(batch, fitted, run_dir):
+        return simulation.run_jobs_on_model(simulation.plan_jobs_on_model(batch, fitted), run_dir)
+
+    q = sj.start_job_stream(stream(), model, state, run)
     q.awaitTermination()
     first = {r["job_id"]: r["final_cash"] for r in sj.emitted_results(spark, state).collect()}
     # After a stop the rest lands, together with the first job submitted again.
     jobs.write.parquet(f"{landing}/b")
-    q = sj.start_job_stream(stream(), quote_lines, state, simulation.run_jobs)
+    q = sj.start_job_stream(stream(), model, state, run)
     q.awaitTermination()
     rows = sj.emitted_results(spark, state).collect()
     got = {r["job_id"]: r["final_cash"] for r in rows}
