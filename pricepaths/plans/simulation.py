@@ -31,9 +31,12 @@ LEG = ["job_id", "position"]
 
 @dataclass
 class JobPlan:
-    """The lazy tables every simulation job starts from."""
+    """The lazy tables every simulation job starts from.
 
-    history: DataFrame
+    ``history`` is None for plans made over an already fitted model.
+    """
+
+    history: DataFrame | None
     jobs: DataFrame
     legs: DataFrame
     checked: DataFrame
@@ -374,8 +377,7 @@ def plan_jobs_on_model(sim_jobs: DataFrame, params: DataFrame) -> JobPlan:
     jobs = jb.parse_jobs(sim_jobs)
     legs = jb.job_legs(jobs, params)
     checked = jb.validate_jobs(jobs, legs)
-    empty_history = params.select("folder", "symbol").limit(0)
-    return JobPlan(empty_history, jobs, legs, checked, jb.valid_legs(jobs, legs))
+    return JobPlan(None, jobs, legs, checked, jb.valid_legs(jobs, legs))
 
 
 def forecast_and_backtest(spark: SparkSession, tables: str) -> DataFrame:
