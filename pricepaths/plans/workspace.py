@@ -25,6 +25,8 @@ def work_root(spark: SparkSession) -> str:
         if value:
             return value.rstrip("/")
     sc = spark.sparkContext
+    if sc.applicationId in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[sc.applicationId]
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -33,11 +35,10 @@ def work_root(spark: SparkSession) -> str:
             "Set spark.checkpoint.dir (or spark.pricepaths.work.dir) to a folder "
             "shared by all executors."
         )
-    app = sc.applicationId
-    if app not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="pricepaths-")
-        sc.setCheckpointDir(_LOCAL_ROOTS[app] + "/checkpoints")
-    return _LOCAL_ROOTS[app]
+    root = tempfile.mkdtemp(prefix="pricepaths-")
+    _LOCAL_ROOTS[sc.applicationId] = root
+    sc.setCheckpointDir(root + "/checkpoints")
+    return root
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
