@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "paths_to_wide": simulation.paths_to_wide,
     "path_summary": simulation.path_summary,
     "path_fan": simulation.path_fan,
+    "path_drawdown": simulation.path_drawdown,
     "scenario_outlook": simulation.scenario_outlook,
     "sample_paths": simulation.sample_paths,
     "path_changes": simulation.path_changes,

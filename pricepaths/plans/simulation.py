@@ -171,6 +171,11 @@ def path_fan(spark: SparkSession, tables: str) -> DataFrame:
     return sm.path_fan(simulate(_plan(spark, tables).valid_legs))
 
 
+def path_drawdown(spark: SparkSession, tables: str) -> DataFrame:
+    """Per simulated path, its worst peak-to-trough fall and when it bottoms."""
+    return sm.path_drawdown(simulate(_plan(spark, tables).valid_legs))
+
+
 def scenario_outlook(spark: SparkSession, tables: str) -> DataFrame:
     """Worst / average / best case per leg, written as the outlook table."""
     legs = _plan(spark, tables).valid_legs

@@ -358,3 +358,13 @@ SELECT job_id, position, symbol, day, CAST(count(*) AS INTEGER) AS n_paths, avg(
   list_sort(list(price))[CAST(floor((95 * count(*) + 99) / 100) AS BIGINT)] AS p95,
   max(price) AS max
 FROM paths GROUP BY job_id, position, symbol, day"""
+
+PATH_DRAWDOWN_SQL = "WITH " + DRAWS + """,
+dd AS (
+  SELECT *, CASE WHEN peak <> 0e0 THEN price / peak - 1e0 END AS drawdown
+  FROM (SELECT *, max(price) OVER (PARTITION BY job_id, position, path_id ORDER BY day
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM paths)
+)
+SELECT job_id, position, symbol, path_id, min(drawdown) AS max_drawdown,
+  CAST(arg_min(day, (drawdown, day)) AS INTEGER) AS trough_day, max(price) AS peak_price
+FROM dd GROUP BY job_id, position, symbol, path_id"""

@@ -169,3 +169,14 @@ def test_sampling_from_all_paths_equals_generating_the_pick(spark):
     assert sorted(tuple(r) for r in full.select(*cols).collect()) == sorted(
         tuple(r) for r in direct.select(*cols).collect()
     )
+
+
+def test_drawdown_of_a_hand_computed_path(spark):
+    prices = [10.0, 12.0, 9.0, 11.0, 6.0, 13.0]
+    rows = [(1, 1, "A", 1, d, p) for d, p in enumerate(prices, start=1)]
+    rows += [(1, 1, "A", 2, d, 5.0) for d in range(1, 7)]
+    paths = spark.createDataFrame(rows, "job_id long, position int, symbol string, path_id int, day int, price double")
+    got = {r["path_id"]: r for r in sm.path_drawdown(paths).collect()}
+    assert got[1]["max_drawdown"] == pytest.approx(-0.5)
+    assert got[1]["trough_day"] == 5 and got[1]["peak_price"] == 13.0
+    assert got[2]["max_drawdown"] == 0.0 and got[2]["trough_day"] == 1
