@@ -404,7 +404,11 @@ def write_results_job(spark: SparkSession, tables: str) -> DataFrame:
     legs = materialise(p.valid_legs, f"{run}/legs")
     ledger = bt.backtest_ledger(signals_of(legs))
     tables_out = {
-        "history": (p.history, "parquet", ["symbol"]),
+        "history": (
+            p.history.hint("rebalance", "symbol").sortWithinPartitions("symbol", "folder", "trade_date"),
+            "parquet",
+            ["symbol"],
+        ),
         "outlook": (outlook_of(legs), "csv", []),
         "ledger": (ledger, "parquet", ["job_id"]),
         "pnl": (bt.portfolio_pnl(ledger, legs.select("job_id", "funds").distinct()), "csv", []),
