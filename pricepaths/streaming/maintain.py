@@ -32,17 +32,44 @@ from pricepaths.streaming.history import append_to_log, compact_log, current_his
 DERIVED = ("latest_close", "model_params")
 
 
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    try:
+        snaps = spark.read.parquet(f"{path}_snapshots")
+    except AnalysisException:
+        return None
+    top = snaps.select("upto").distinct().agg(F.max("upto")).first()[0]
+    return None if top is None else int(top)
+
+
 def _newest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """The newest row per key: the latest snapshot plus the batches after it."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
         return None
+    upto = _latest_snapshot(spark, path)
+    if upto is not None:
+        df = df.where(F.col("batch") > upto).drop("attempt").unionByName(
+            spark.read.parquet(f"{path}_snapshots/upto={upto}").withColumn(
+                "batch", F.lit(upto).cast(df.schema["batch"].dataType)
+            ),
+            allowMissingColumns=True,
+        )
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     # Attempts of one batch hold equal rows, so any one of them will do.
     ranked = df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
     return ranked.drop("_rank", "batch", "attempt")
 
 
+def _compact_newest(spark: SparkSession, path: str, keys: list[str], upto: int) -> None:
+    """Snapshot the newest row per key up to batch ``upto``; nothing is deleted."""
+    if _latest_snapshot(spark, path) == upto:
+        return
+    current = _newest_per_key(spark, path, keys)
+    if current is not None:
+        current.write.parquet(f"{path}_snapshots/upto={int(upto)}")
+
+
 def latest_close_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Current per-symbol latest close maintained by :func:`start_history_stream`."""
     return _newest_per_key(spark, f"{state_dir}/latest_close", ["symbol"])
@@ -70,7 +97,8 @@ def apply_batch(
     lines = lines.persist()
     try:
         append_to_log(lines, log_dir, batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        compacting = bool(compact_every) and batch_id > 0 and batch_id % compact_every == 0
+        if compacting:
             compact_log(spark, log_dir)
         touched = attach_series(lines.where(F.col("trade_date").isNotNull())).select(*SERIES).distinct()
         if "latest_close" in derived:
@@ -85,11 +113,15 @@ def apply_batch(
             )
             latest = symbol_last_close(current_history(spark, log_dir, series))
             latest.write.parquet(attempt_dir(f"{state_dir}/latest_close/batch={int(batch_id)}"))
+            if compacting:
+                _compact_newest(spark, f"{state_dir}/latest_close", ["symbol"], batch_id)
         if "model_params" in derived:
             history = current_history(spark, log_dir, touched)
             model_params(history).write.parquet(
                 attempt_dir(f"{state_dir}/model_params/batch={int(batch_id)}")
             )
+            if compacting:
+                _compact_newest(spark, f"{state_dir}/model_params", list(SERIES), batch_id)
     finally:
         lines.unpersist()
 
