@@ -288,7 +288,11 @@ def ledger_first_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _history_signals(p: JobPlan) -> DataFrame:
-    rows = replay_legs(p.valid_legs, p.history)
+    # The valid legs are read twice by the replay; writing that small table
+    # once keeps the history and model fit from being planned twice.
+    spark = p.jobs.sparkSession
+    legs = materialise(p.valid_legs, f"{new_run_dir(spark, 'replay')}/legs")
+    rows = replay_legs(legs, p.history)
     changes = bt.path_changes(rows)
     return bt.momentum_signal(changes)
 
