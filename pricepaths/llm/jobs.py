@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepaths.llm import decontamination, language, mixing, shards, simhash
+from pricepaths.llm import decontamination, language, mixing, repeats, shards, simhash, toxicity, warc
 from pricepaths.sources.tables import read_table
 
 
@@ -27,6 +27,18 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def page_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records read back from them."""
+    archives = warc.write_archives(read_table(spark, tables, "pages"))
+    return warc.read_archives(archives, payloads=False).select(
+        F.col("page").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """How much of every document repeats ten-word passages of benchmark items."""
     found = decontamination.benchmark_hits(
@@ -42,6 +54,17 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    learn = docs.where(~held_out("doc_id"))
+    model = toxicity.fit_toxicity(learn, read_table(spark, tables, "labels"), language.fit_languages(learn))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near-duplicates."""
     groups = simhash.simhash_groups(read_table(spark, tables, "documents"))
@@ -52,6 +75,12 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages found elsewhere."""
+    cleaned = repeats.remove_repeats(read_table(spark, tables, "documents"), length=400, kept=False)
+    return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's training shard, its place there, and its shard after growth by one."""
     placed = shards.assign_shards(read_table(spark, tables, "documents"), shards=8)
