@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepaths.llm import decontamination, language, mixing, repeats, shards, simhash, toxicity, warc
+from pricepaths.llm import decontamination, language, mixing, repeats, shards, simhash, toxicity, vectors, warc
 from pricepaths.sources.tables import read_table
 
 
@@ -81,6 +81,17 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
+def duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's links to near-duplicates of its label, and which one of each group to keep."""
+    found = vectors.duplicate_vectors(read_table(spark, tables, "embeddings"), least=0.93)
+    return found.select(
+        F.col("id").alias("vec_id"),
+        "n_links",
+        F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's training shard, its place there, and its shard after growth by one."""
     placed = shards.assign_shards(read_table(spark, tables, "documents"), shards=8)
