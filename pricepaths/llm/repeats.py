@@ -128,7 +128,7 @@ def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-def repeated_spans(texts: DataFrame, length: int, crowd: int = 64) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int, crowd: int = 1000) -> DataFrame:
     """``row``, ``crc``, ``start`` and ``end`` of byte ranges made of repeats of ``length`` bytes.
 
     ``texts`` has ``row``, ``crc`` and ``data``.  Ranges of one text may
