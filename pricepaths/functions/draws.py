@@ -26,15 +26,16 @@ def hash_uniform(*parts: Column | str) -> Column:
     return (h.cast("double") + F.lit(0.5)) / F.lit(_TWO_POW_52)
 
 
-def seed_tag(seed: Column | str, job_id: Column | str) -> Column:
+def seed_tag(seed: Column | str, job_id: Column | str, *arguments: Column | str) -> Column:
     """Text that seeds a job's draws.
 
-    A job with a seed draws from that seed alone, so two jobs with equal
-    arguments and equal seed draw the same numbers.  A job without one draws
-    from its own id, so it is still repeatable but independent of other jobs.
+    A job with a seed draws from its seed and ``arguments``: jobs that agree
+    in all of them draw the same numbers, and any others draw independently.
+    A job without one draws from its own id, so it is still repeatable.
     """
     seed = F.col(seed) if isinstance(seed, str) else seed
     job_id = F.col(job_id) if isinstance(job_id, str) else job_id
-    return F.when(seed.isNotNull(), seed.cast("string")).otherwise(
+    given = [c.cast("string") for c in (seed, *(F.col(a) if isinstance(a, str) else a for a in arguments))]
+    return F.when(seed.isNotNull(), F.concat_ws("|", *given)).otherwise(
         F.concat(F.lit("job"), job_id.cast("string"))
     )

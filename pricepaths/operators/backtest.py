@@ -23,6 +23,10 @@ from pyspark.sql import types as T
 
 LEG_KEYS = ("job_id", "position")
 
+#: Days after which a momentum signal has left no trace in later ones: dividing
+#: by as many growing day numbers takes any double below the smallest one.
+MEMORY = 192
+
 
 def path_changes(prices: DataFrame, keys: Sequence[str] = LEG_KEYS) -> DataFrame:
     """change and pct_change along each leg; both are exactly 0 on day 1."""
@@ -42,9 +46,8 @@ def momentum_signal(
     ``mode='recursive'``: ``signal[d] = (signal[d-1] + pct_change[d]) / d``
     with ``signal[0] = 0`` -- the running value is divided again every day,
     so the latest change dominates.  A NULL change nulls that day and every
-    later one.  Computed by a fold over the leg's days in one higher-order
-    expression on the JVM; a leg holds ``T`` rows, so the group is bounded
-    by the job's arguments.
+    later one.  Each day folds the last ``MEMORY`` changes of its leg, so the
+    time grows with the days and not with their square.
 
     ``mode='mean'``: the arithmetic mean of pct_change over days ``1..d``,
     NULL when any of them is NULL.
@@ -56,29 +59,12 @@ def momentum_signal(
     if mode != "recursive":
         raise ValueError("mode must be 'recursive' or 'mean'")
 
-    # Carry every column through the fold so no join back is needed; the
-    # struct starts with ``day`` so that sorting the list sorts by day.
-    rest = [c for c in changes.columns if c not in keys and c != "day"]
-    obs_type = T.StructType(
-        [changes.schema["day"]] + [changes.schema[c] for c in rest]
-    )
-    out_type = T.ArrayType(
-        T.StructType([T.StructField("obs", obs_type), T.StructField("signal", T.DoubleType())])
-    )
-    days = changes.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("day", *rest))).alias("_days")
-    )
-    start = F.struct(F.lit(0.0).alias("m"), F.array().cast(out_type).alias("out"))
-
-    def step(acc, x):
-        m = (acc["m"] + x["pct_change"]) / x["day"]
-        row = F.struct(x.alias("obs"), m.alias("signal"))
-        return F.struct(m.alias("m"), F.concat(acc["out"], F.array(row)).alias("out"))
-
-    folded = days.select(*keys, F.inline(F.aggregate("_days", start, step)["out"]))
-    return folded.select(
-        *keys, *[F.col(f"obs.{c}").alias(c) for c in ["day", *rest]], "signal"
-    ).select(*changes.columns, "signal")
+    leg = Window.partitionBy(*keys).orderBy("day")
+    recent = F.collect_list(F.struct("day", "pct_change")).over(leg.rowsBetween(1 - MEMORY, Window.currentRow))
+    folded = F.aggregate(recent, F.lit(0.0), lambda m, x: (m + x["pct_change"]) / x["day"])
+    # An unknown change leaves every later signal unknown.
+    known = ~F.max(F.col("pct_change").isNull()).over(leg.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return changes.withColumn("signal", F.when(known, folded))
 
 
 def trade_outlook(signals: DataFrame) -> DataFrame:

@@ -132,7 +132,15 @@ def valid_legs(jobs: DataFrame, legs: DataFrame) -> DataFrame:
         F.col("days").cast("int").alias("days"),
         F.col("iterations").cast("int").alias("paths"),
         "funds",
-        seed_tag("seed", "job_id").alias("seed_tag"),
+        seed_tag(
+            "seed",
+            "job_id",
+            "folder",
+            F.array_join("symbol_list", ","),
+            "days",
+            "iterations",
+            F.col("funds").try_cast("decimal(38,6)"),
+        ).alias("seed_tag"),
     )
     joined = flagged.join(args, "job_id")
     reason = _reason(

@@ -52,7 +52,8 @@ def load_price_history(spark: SparkSession, tables: str) -> DataFrame:
         "symbol", "folder", "trade_date"
     )
     write_results(layout, f"{run}/history", partition_by=["symbol"])
-    return spark.read.parquet(f"{run}/history").select(*hist.HISTORY_COLUMNS)
+    # With the written schema, a symbol that looks like a number keeps its zeros.
+    return spark.read.schema(layout.schema).parquet(f"{run}/history").select(*hist.HISTORY_COLUMNS)
 
 
 def quarantine_quote_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -55,7 +55,11 @@ checked AS (
 vlegs AS (
   SELECT l.job_id, l.position, l.symbol, l.folder, c.n_symbols,
     c.days, c.iterations AS paths, c.funds,
-    coalesce(CAST(c.seed AS VARCHAR), 'job' || CAST(c.job_id AS VARCHAR)) AS seed_tag,
+    CASE WHEN c.seed IS NULL THEN 'job' || CAST(c.job_id AS VARCHAR)
+      ELSE concat_ws('|', c.seed, c.folder,
+        string_agg(l.symbol, ',') OVER (PARTITION BY l.job_id ORDER BY l.position
+          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING),
+        c.days, c.iterations, TRY_CAST(c.funds AS DECIMAL(38,6))) END AS seed_tag,
     l.n_returns, l.mean, l.variance, l.stddev, l.drift, l.last_close
   FROM legs l JOIN checked c USING (job_id)
   WHERE c.reason IS NULL
@@ -366,5 +370,6 @@ dd AS (
           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM paths)
 )
 SELECT job_id, position, symbol, path_id, min(drawdown) AS max_drawdown,
-  CAST(arg_min(day, (drawdown, day)) AS INTEGER) AS trough_day, max(price) AS peak_price
+  CAST(arg_min(day, (drawdown, day)) AS INTEGER) AS trough_day,
+  arg_min(peak, (drawdown, day)) AS peak_price
 FROM dd GROUP BY job_id, position, symbol, path_id"""

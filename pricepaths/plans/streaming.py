@@ -8,14 +8,14 @@ calling it again with the same ``state_dir`` resumes where it stopped.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricepaths.operators import history as hist
 from pricepaths.operators import returns as ret
 
 from pricepaths.plans import simulation
-from pricepaths.plans.workspace import new_run_dir
+from pricepaths.plans.workspace import attempt_dir, complete_attempts, new_run_dir
 from pricepaths.sources.tables import read_table
 from pricepaths.streaming import history as sh
 from pricepaths.streaming import jobs as sj
@@ -81,14 +81,15 @@ def upsert_price_history(spark: SparkSession, tables: str, state_dir: str | None
 
 
 def _fitted_model(spark: SparkSession, tables: str, state_dir: str) -> DataFrame:
-    """The series model of the whole landing zone, fitted once per state folder."""
-    path = f"{state_dir}/model"
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        model = ret.model_params(hist.load_price_history(read_table(spark, tables, "quote_lines")))
-        model.write.parquet(path)
-        return spark.read.parquet(path)
+    """The series model of the whole landing zone, fitted again whenever lines have landed."""
+    lines = read_table(spark, tables, "quote_lines")
+    landed = lines.agg(
+        F.count("*"), F.sum(F.xxhash64("source_path", "loaded_at", "line_no").cast("decimal(20,0)"))
+    ).first()
+    path = f"{state_dir}/model/landing={landed[0]}_{landed[1]}"
+    if not complete_attempts(spark, path):
+        ret.model_params(hist.load_price_history(lines)).write.parquet(attempt_dir(path))
+    return spark.read.parquet(complete_attempts(spark, path)[-1])
 
 
 def _run_on_model(jobs: DataFrame, model: DataFrame, run_dir: str) -> DataFrame:

@@ -17,11 +17,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepaths.operators.history import HISTORY_COLUMNS, SERIES, SERIES_DAY, latest_lines
-from pricepaths.plans.workspace import attempt_dir
+from pricepaths.operators.history import HISTORY_COLUMNS, SERIES, latest_lines
+from pricepaths.plans.workspace import attempt_dir, newest_snapshot
 from pricepaths.sources.landing import attach_series
 
 LOG_COLUMNS = [*HISTORY_COLUMNS, "line_no", "source_path"]
@@ -41,25 +41,17 @@ def append_to_log(lines: DataFrame, log_dir: str, batch_id: int) -> None:
     winners.write.parquet(attempt_dir(f"{log_dir}/batch={int(batch_id)}"))
 
 
-def _latest_snapshot(spark: SparkSession, log_dir: str) -> int | None:
-    try:
-        snaps = spark.read.parquet(f"{log_dir}_snapshots")
-    except AnalysisException:
-        return None
-    top = snaps.select("upto").distinct().agg(F.max("upto")).first()[0]
-    return None if top is None else int(top)
-
-
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
     """Candidate rows of the log: the newest snapshot plus every later batch."""
     try:
         batches = spark.read.parquet(log_dir)
     except AnalysisException:
         return None
-    upto = _latest_snapshot(spark, log_dir)
-    if upto is None:
+    newest = newest_snapshot(spark, f"{log_dir}_snapshots")
+    if newest is None:
         return batches.drop("batch", "attempt")
-    snapshot = spark.read.parquet(f"{log_dir}_snapshots/upto={upto}")
+    upto, folder = newest
+    snapshot = spark.read.parquet(folder)
     later = batches.where(F.col("batch") > upto).drop("batch", "attempt")
     return snapshot.select(*LOG_COLUMNS).unionByName(later.select(*LOG_COLUMNS))
 
@@ -73,12 +65,13 @@ def compact_log(spark: SparkSession, log_dir: str) -> int | None:
     they are and are simply no longer read.
     """
     top = _next_batch_id(spark, log_dir) - 1
-    if top < 0 or top == _latest_snapshot(spark, log_dir):
+    newest = newest_snapshot(spark, f"{log_dir}_snapshots")
+    if top < 0 or (newest is not None and newest[0] == top):
         return None
     winners = latest_lines(
         read_log(spark, log_dir)
     ).select(*LOG_COLUMNS)
-    winners.write.parquet(f"{log_dir}_snapshots/upto={top}")
+    winners.write.parquet(attempt_dir(f"{log_dir}_snapshots/upto={top}"))
     return top
 
 
@@ -135,8 +128,7 @@ def upsert_loads(
     at approximate quantiles of ``loaded_at`` (one distributed aggregate).
     Each commit's winners go to the log as one batch, and only then are the
     loads recorded as applied, so a stopped run resumes from the first load
-    that was not recorded; re-applying a load changes nothing.  All commits
-    of a run are ranked in one shuffle.  Returns the resulting history.
+    that was not recorded; re-applying a load changes nothing.  Returns the resulting history.
     """
     if commits < 1:
         raise ValueError("commits must be at least 1")
@@ -165,29 +157,12 @@ def upsert_loads(
     staged_dir = f"{state_dir}/plans/batch-from-{_next_batch_id(spark, log_dir)}-{uuid.uuid4().hex[:8]}"
     pending.withColumn("_commit", step).write.parquet(staged_dir)
     staged = spark.read.parquet(staged_dir)
-    first_id = _next_batch_id(spark, log_dir)
-    # One pass for all commits: every line is tagged with its commit, and
-    # winners are ranked per key within each commit.  Ranking per commit
-    # keeps each commit's own winners, as applying them one by one would.
-    tagged = attach_series(
-        quote_lines.where(F.col("trade_date").isNotNull()).join(staged, ["source_path", "loaded_at"])
-    ).withColumn("batch", (F.lit(first_id) + F.col("_commit")).cast("int"))
-    commit_first = Window.partitionBy("batch", *SERIES_DAY).orderBy(
-        F.col("loaded_at").desc(), F.col("line_no").asc_nulls_last(), F.col("source_path")
-    )
-    winners = (
-        tagged.withColumn("_rank", F.row_number().over(commit_first))
-        .where(F.col("_rank") == 1)
-        .select(*LOG_COLUMNS, "batch")
-    )
-    attempt = "a" + uuid.uuid4().hex[:12]
-    winners.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
-        "batch", "attempt"
-    ).parquet(log_dir)
-    # Loads are recorded as applied only after the log holds their lines.
-    records = staged.withColumn("batch", (F.lit(first_id) + F.col("_commit")).cast("int"))
-    records.select("source_path", "loaded_at", "batch").withColumn("attempt", F.lit(attempt)).write.mode(
-        "append"
-    ).partitionBy("batch", "attempt").parquet(commit_dir)
+    # Each commit is written and recorded before the next one starts, so a
+    # stop costs only the commit that was running.
+    for commit in range(len(bounds) + 1):
+        loads = staged.where(F.col("_commit") == commit).select("source_path", "loaded_at")
+        batch = _next_batch_id(spark, log_dir)
+        append_to_log(quote_lines.join(loads, ["source_path", "loaded_at"], "left_semi"), log_dir, batch)
+        loads.write.parquet(attempt_dir(f"{commit_dir}/batch={batch}"))
     compact_log(spark, log_dir)
     return current_history(spark, log_dir)

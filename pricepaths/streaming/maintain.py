@@ -25,32 +25,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricepaths.operators.history import SERIES, symbol_last_close
 from pricepaths.operators.returns import model_params
-from pricepaths.plans.workspace import attempt_dir
+from pricepaths.plans.workspace import attempt_dir, newest_snapshot
 from pricepaths.sources.landing import attach_series
 from pricepaths.streaming.history import append_to_log, compact_log, current_history, read_log
 
 DERIVED = ("latest_close", "model_params")
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    try:
-        snaps = spark.read.parquet(f"{path}_snapshots")
-    except AnalysisException:
-        return None
-    top = snaps.select("upto").distinct().agg(F.max("upto")).first()[0]
-    return None if top is None else int(top)
-
-
 def _newest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
     """The newest row per key: the latest snapshot plus the batches after it."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
         return None
-    upto = _latest_snapshot(spark, path)
-    if upto is not None:
+    newest = newest_snapshot(spark, f"{path}_snapshots")
+    if newest is not None:
+        upto, folder = newest
         df = df.where(F.col("batch") > upto).drop("attempt").unionByName(
-            spark.read.parquet(f"{path}_snapshots/upto={upto}").withColumn(
+            spark.read.parquet(folder).withColumn(
                 "batch", F.lit(upto).cast(df.schema["batch"].dataType)
             ),
             allowMissingColumns=True,
@@ -63,16 +55,18 @@ def _newest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFram
 
 def _compact_newest(spark: SparkSession, path: str, keys: list[str], upto: int) -> None:
     """Snapshot the newest row per key up to batch ``upto``; nothing is deleted."""
-    if _latest_snapshot(spark, path) == upto:
+    newest = newest_snapshot(spark, f"{path}_snapshots")
+    if newest is not None and newest[0] == upto:
         return
     current = _newest_per_key(spark, path, keys)
     if current is not None:
-        current.write.parquet(f"{path}_snapshots/upto={int(upto)}")
+        current.write.parquet(attempt_dir(f"{path}_snapshots/upto={int(upto)}"))
 
 
 def latest_close_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Current per-symbol latest close maintained by :func:`start_history_stream`."""
-    return _newest_per_key(spark, f"{state_dir}/latest_close", ["symbol"])
+    latest = _newest_per_key(spark, f"{state_dir}/latest_close", ["symbol"])
+    return None if latest is None else latest.where(F.col("close").isNotNull())
 
 
 def model_params_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -112,6 +106,9 @@ def apply_batch(
                 .join(symbols, "symbol", "left_semi")
             )
             latest = symbol_last_close(current_history(spark, log_dir, series))
+            # A symbol left without any close gets an empty row, which
+            # replaces the close an earlier batch may have given it.
+            latest = symbols.join(latest, "symbol", "left")
             latest.write.parquet(attempt_dir(f"{state_dir}/latest_close/batch={int(batch_id)}"))
             if compacting:
                 _compact_newest(spark, f"{state_dir}/latest_close", ["symbol"], batch_id)

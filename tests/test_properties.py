@@ -178,5 +178,5 @@ def test_drawdown_of_a_hand_computed_path(spark):
     paths = spark.createDataFrame(rows, "job_id long, position int, symbol string, path_id int, day int, price double")
     got = {r["path_id"]: r for r in sm.path_drawdown(paths).collect()}
     assert got[1]["max_drawdown"] == pytest.approx(-0.5)
-    assert got[1]["trough_day"] == 5 and got[1]["peak_price"] == 13.0
+    assert got[1]["trough_day"] == 5 and got[1]["peak_price"] == 12.0
     assert got[2]["max_drawdown"] == 0.0 and got[2]["trough_day"] == 1

@@ -1,5 +1,6 @@
 """Incremental and streaming jobs converge to the batch results."""
 
+import datetime
 import os
 import random
 
@@ -101,3 +102,33 @@ def test_compaction_keeps_the_history(spark, data_dir, scratch):
     assert sh.compact_log(spark, log) == 2
     assert sh.compact_log(spark, log) is None
     assert _rows(sh.current_history(spark, log)) == _rows(hist.load_price_history(lines))
+
+
+def _day(close, loaded, symbol="QQX", line=1):
+    """One made-up quote line."""
+    path = f"file:/landing/a/daily_{symbol}.csv"
+    return (path, line, datetime.date(2024, 1, line), 1.0, 1.0, 1.0, close, 10, None, datetime.datetime(2024, 2, loaded))
+
+
+def test_close_revised_to_null_disappears(spark, data_dir, scratch):
+    schema = spark.read.parquet(f"{data_dir}/sf0.001/quote_lines.parquet").select(
+        "source_path", "line_no", "trade_date", "open", "high", "low", "close", "volume", "corrupt_record", "loaded_at"
+    ).schema
+    first, later = ([_day(5.0, 1), _day(7.0, 1, "QQY")], [_day(None, 2)])
+    for order in ((first, later), (later, first)):
+        state = f"{scratch}/{len(order[0])}"
+        for batch, rows in enumerate(order):
+            sm.apply_batch(spark.createDataFrame(rows, schema), batch, state, ("latest_close",))
+        assert [r.symbol for r in sm.latest_close_table(spark, state).collect()] == ["QQY"]
+
+
+def test_half_written_snapshots_are_ignored(spark, data_dir, scratch):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/quote_lines.parquet")
+    log = f"{scratch}/log"
+    sh.append_to_log(lines, log, 0)
+    whole = sh.current_history(spark, log).count()
+    part = f"{log}_snapshots/upto=0/attempt=stopped"
+    sh.read_log(spark, log).limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(part)
+    assert sh.current_history(spark, log).count() == whole
+    assert sh.compact_log(spark, log) == 0
+    assert sh.current_history(spark, log).count() == whole
