@@ -3,6 +3,10 @@
 ``python -m pricepaths JOB TABLES OUTPUT [--format parquet|csv]`` runs one
 job over the warehouse folder ``TABLES`` and writes its result to
 ``OUTPUT``; with ``spark-submit`` the same module is the application.
+
+``python -m pricepaths simulate_folder FOLDER OUTPUT --symbols A,B --days 20
+--iterations 10 --funds 10000`` runs one simulation from a folder of
+``daily_<SYMBOL>.csv`` files instead.
 """
 
 from __future__ import annotations
@@ -12,8 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepaths.plans import landing, simulation, standin, streaming
+from pricepaths.plans import files, landing, simulation, standin, streaming
 from pricepaths.sinks.results import write_results
+from pricepaths.sources.landing import read_daily_files
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "read_prices": landing.read_prices,
@@ -75,6 +80,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_latest_close": streaming.stream_latest_close,
     "stream_return_stats": streaming.stream_return_stats,
     "stream_job_results": streaming.stream_job_results,
+    "read_daily_files": files.read_daily_files,
+    "simulate_daily_files": files.simulate_daily_files,
     "standin_prices": standin.standin_prices,
     "standin_model_params": standin.standin_model_params,
     "standin_scenario_outlook": standin.standin_scenario_outlook,
@@ -84,10 +91,22 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pricepaths", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("tables", help="folder holding the warehouse Parquet tables")
+    parser.add_argument("job", choices=sorted([*JOBS, "simulate_folder"]))
+    parser.add_argument("tables", help="folder holding the warehouse Parquet tables, or the daily files to simulate")
     parser.add_argument("output", help="folder to write the job's result to")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    run = parser.add_argument_group("simulate_folder")
+    run.add_argument("--symbols", help="comma-separated tickers; all of the folder by default")
+    run.add_argument("--days", type=int, default=20)
+    run.add_argument("--iterations", type=int, default=10)
+    run.add_argument("--funds", type=float, default=10_000.0)
+    run.add_argument("--seed", type=int, default=0)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"pricepaths-{args.job}").getOrCreate()
-    write_results(JOBS[args.job](spark, args.tables), args.output, format=args.format)
+    if args.job == "simulate_folder":
+        symbols = args.symbols.split(",") if args.symbols else None
+        lines = read_daily_files(spark, args.tables.rstrip("/") + "/", symbols=symbols)
+        result = files.simulate_folders(lines, args.symbols, args.days, args.iterations, args.funds, args.seed)
+    else:
+        result = JOBS[args.job](spark, args.tables)
+    write_results(result, args.output, format=args.format)

@@ -30,18 +30,7 @@ DAILY_FILE_SCHEMA = T.StructType(
     ]
 )
 
-QUOTE_LINE_COLUMNS = [
-    "source_path",
-    "line_no",
-    "trade_date",
-    "open",
-    "high",
-    "low",
-    "close",
-    "volume",
-    "corrupt_record",
-    "loaded_at",
-]
+HEADER = "timestamp,open,high,low,close,volume"
 
 
 def _symbol_glob(symbol: str) -> str:
@@ -115,6 +104,38 @@ def read_daily_files(
     )
 
 
+def parse_daily_files(files: DataFrame) -> DataFrame:
+    """Quote lines of files held as text: ``source_path``, ``modified_at`` and ``content``.
+
+    Only ``daily_<SYMBOL>.csv`` files are read.  Lines are numbered from 1,
+    without empty ones and a header in first place.  A field that does not
+    parse is NULL, and a line without six fields has none; both keep their
+    text in ``corrupt_record``.
+    """
+    lines = F.filter(
+        F.split("content", "\r?\n"), lambda line, i: (line != "") & ~((i == 0) & (line == HEADER))
+    )
+    rows = files.where(F.rlike("source_path", F.lit(r"(^|/)daily_[^/]+\.csv$"))).select(
+        "source_path", "modified_at", F.posexplode(lines).alias("place", "line")
+    )
+    fields = F.split("line", ",", -1)
+    patterns = {"date": r"^\d{4}-\d{2}-\d{2}$", "double": r"^[+-]?(\d+(\.\d*)?|\.\d+)$", "long": r"^[+-]?\d+$"}
+    names = ["trade_date", "open", "high", "low", "close", "volume"]
+    kinds = ["date", *["double"] * 4, "long"]
+    values, bad = {}, F.size("fields") != 6
+    for i, (name, kind) in enumerate(zip(names, kinds)):
+        text = F.when(F.size("fields") == 6, F.get("fields", i))
+        values[name] = F.when(F.rlike(text, F.lit(patterns[kind])), text.try_cast(kind))
+        bad = bad | ((text != "") & values[name].isNull())
+    return rows.withColumn("fields", fields).select(
+        "source_path",
+        (F.col("place") + 1).alias("line_no"),
+        *[v.alias(n) for n, v in values.items()],
+        F.when(bad, F.col("line")).alias("corrupt_record"),
+        F.col("modified_at").alias("loaded_at"),
+    )
+
+
 def only_symbols(prices: DataFrame, symbols: str | Iterable[str]) -> DataFrame:
     """Rows of the given tickers; a string is a comma-separated list as typed.
 
