@@ -6,7 +6,8 @@ job over the warehouse folder ``TABLES`` and writes its result to
 
 ``python -m pricepaths simulate_folder FOLDER OUTPUT --symbols A,B --days 20
 --iterations 10 --funds 10000`` runs one simulation from a folder of
-``daily_<SYMBOL>.csv`` files instead.
+``daily_<SYMBOL>.csv`` files instead, and ``python -m pricepaths run_configs
+FOLDER OUTPUT`` runs the jobs listed in the ``*.conf`` files of a folder.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepaths.plans import files, landing, simulation, standin, streaming
+from pricepaths.plans import configs, files, landing, risk, simulation, standin, streaming
 from pricepaths.sinks.results import write_results
+from pricepaths.sources.configs import read_config_files
 from pricepaths.sources.landing import read_daily_files
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -82,6 +84,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_job_results": streaming.stream_job_results,
     "read_daily_files": files.read_daily_files,
     "simulate_daily_files": files.simulate_daily_files,
+    "compact_history_log": streaming.compact_history_log,
+    "portfolio_loss_risk": risk.portfolio_loss_risk,
+    "history_loss_risk": risk.history_loss_risk,
+    "strategy_vs_holding": risk.strategy_vs_holding,
+    "forecast_calibration": risk.forecast_calibration,
+    "sector_performance": risk.sector_performance,
     "standin_prices": standin.standin_prices,
     "standin_model_params": standin.standin_model_params,
     "standin_scenario_outlook": standin.standin_scenario_outlook,
@@ -91,8 +99,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pricepaths", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*JOBS, "simulate_folder"]))
-    parser.add_argument("tables", help="folder holding the warehouse Parquet tables, or the daily files to simulate")
+    parser.add_argument("job", choices=sorted([*JOBS, "simulate_folder", "run_configs"]))
+    parser.add_argument("tables", help="folder holding the warehouse Parquet tables, the daily files to simulate, or the config files to run")
     parser.add_argument("output", help="folder to write the job's result to")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run = parser.add_argument_group("simulate_folder")
@@ -107,6 +115,9 @@ def main(argv: list[str] | None = None) -> None:
         symbols = args.symbols.split(",") if args.symbols else None
         lines = read_daily_files(spark, args.tables.rstrip("/") + "/", symbols=symbols)
         result = files.simulate_folders(lines, args.symbols, args.days, args.iterations, args.funds, args.seed)
+    elif args.job == "run_configs":
+        jobs = read_config_files(spark, args.tables)
+        result = configs.run_configs(jobs, configs.config_quote_lines(jobs))
     else:
         result = JOBS[args.job](spark, args.tables)
     write_results(result, args.output, format=args.format)

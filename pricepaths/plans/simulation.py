@@ -64,6 +64,21 @@ def _plan(spark: SparkSession, tables: str) -> JobPlan:
     return plan_jobs(read_table(spark, tables, "quote_lines"), read_table(spark, tables, "sim_jobs"))
 
 
+def plan_on_written_history(spark: SparkSession, tables: str) -> JobPlan:
+    """The job plan of a warehouse folder, with the jobs' own history and legs written once.
+
+    For jobs that need the model and the actual closes: both are then read
+    from a small table, and the landing lines are scanned a single time.
+    """
+    run = new_run_dir(spark, "job_history")
+    p = _plan(spark, tables)
+    history = materialise(p.history, f"{run}/history")
+    on_model = plan_jobs_on_model(read_table(spark, tables, "sim_jobs"), ret.model_params(history))
+    on_model.valid_legs = materialise(on_model.valid_legs, f"{run}/legs")
+    on_model.history = history
+    return on_model
+
+
 def simulate(legs: DataFrame, quantile=None) -> DataFrame:
     """All ``N`` paths of every leg: draws, factors and prices."""
     draws = sc.scenario_draws(legs)
@@ -288,18 +303,12 @@ def ledger_first_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _history_signals(p: JobPlan) -> DataFrame:
-    # The valid legs are read twice by the replay; writing that small table
-    # once keeps the history and model fit from being planned twice.
-    spark = p.jobs.sparkSession
-    legs = materialise(p.valid_legs, f"{new_run_dir(spark, 'replay')}/legs")
-    rows = replay_legs(legs, p.history)
-    changes = bt.path_changes(rows)
-    return bt.momentum_signal(changes)
+    return bt.momentum_signal(bt.path_changes(replay_legs(p.valid_legs, p.history)))
 
 
 def history_momentum_signal(spark: SparkSession, tables: str) -> DataFrame:
     """The momentum signal replayed on each job's actual last T closes."""
-    return _history_signals(_plan(spark, tables)).select(
+    return _history_signals(plan_on_written_history(spark, tables)).select(
         *LEG, "symbol", "day", "trade_date", "price", "pct_change", "signal"
     )
 
@@ -310,12 +319,12 @@ def _history_ledger(p: JobPlan) -> DataFrame:
 
 def history_backtest_ledger(spark: SparkSession, tables: str) -> DataFrame:
     """The trade ledger of the rule replayed on each job's actual last T closes."""
-    return _history_ledger(_plan(spark, tables))
+    return _history_ledger(plan_on_written_history(spark, tables))
 
 
 def history_backtest_pnl(spark: SparkSession, tables: str) -> DataFrame:
     """Profit or loss of the rule replayed on each job's actual last T closes."""
-    p = _plan(spark, tables)
+    p = plan_on_written_history(spark, tables)
     return bt.portfolio_pnl(_history_ledger(p), _job_funds(p))
 
 
@@ -434,7 +443,12 @@ def write_results_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def batch_runs(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
-    """Run config batches in ordinal order; a failing job ends its batch.
+    """Run the batches of the job list; see :func:`run_batches`."""
+    return run_batches(read_table(spark, tables, "quote_lines"), read_table(spark, tables, "sim_jobs"), state_dir)
+
+
+def run_batches(quote_lines: DataFrame, sim_jobs: DataFrame, state_dir: str | None = None) -> DataFrame:
+    """Run batches of jobs in ordinal order; a failing job ends its batch.
 
     Statuses follow from validation: in each batch, jobs before the first
     invalid one are ``done``, that one is ``failed`` and later ones are
@@ -442,9 +456,8 @@ def batch_runs(spark: SparkSession, tables: str, state_dir: str | None = None) -
     outlook, ledger and P&L are kept in ``state_dir``, and a later call with
     the same ``state_dir`` only runs the done jobs that have no result yet.
     """
+    spark = sim_jobs.sparkSession
     state_dir = state_dir or new_run_dir(spark, "batch_runs")
-    quote_lines = read_table(spark, tables, "quote_lines")
-    sim_jobs = read_table(spark, tables, "sim_jobs")
     p = plan_jobs(quote_lines, sim_jobs)
     run = f"{state_dir}/runs/run-{_token()}"
     legs_all = materialise(p.legs, f"{run}/legs")

@@ -80,6 +80,16 @@ def upsert_price_history(spark: SparkSession, tables: str, state_dir: str | None
     return sh.upsert_loads(spark, read_table(spark, tables, "quote_lines"), state_dir)
 
 
+def compact_history_log(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
+    """Log every landed load, fold the log into bucket snapshots and return their rows."""
+    state_dir = state_dir or new_run_dir(spark, "compact_history_log")
+    history = sh.upsert_loads(spark, read_table(spark, tables, "quote_lines"), state_dir)
+    sh.compact_log(spark, f"{state_dir}/history_log")
+    snapshot = sh.read_snapshot(spark, f"{state_dir}/history_log")
+    # Without any load there is no snapshot, and the history is empty too.
+    return history.withColumn("bucket", sh.series_bucket()) if snapshot is None else snapshot
+
+
 def _fitted_model(spark: SparkSession, tables: str, state_dir: str) -> DataFrame:
     """The series model of the whole landing zone, fitted again whenever lines have landed."""
     lines = read_table(spark, tables, "quote_lines")

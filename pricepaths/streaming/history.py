@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepaths.operators.history import HISTORY_COLUMNS, SERIES, latest_lines
@@ -26,6 +26,9 @@ from pricepaths.sources.landing import attach_series
 
 LOG_COLUMNS = [*HISTORY_COLUMNS, "line_no", "source_path"]
 
+#: Parts of a snapshot, each a folder of its own.
+BUCKETS = 16
+
 
 def batch_winners(lines: DataFrame) -> DataFrame:
     """The winning dated line per key among ``lines`` (raw quote lines)."""
@@ -41,6 +44,11 @@ def append_to_log(lines: DataFrame, log_dir: str, batch_id: int) -> None:
     winners.write.parquet(attempt_dir(f"{log_dir}/batch={int(batch_id)}"))
 
 
+def series_bucket(buckets: int = BUCKETS) -> Column:
+    """The snapshot part that holds a series, whole, whatever its dates."""
+    return F.pmod(F.xxhash64(*SERIES), F.lit(buckets)).cast("int")
+
+
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
     """Candidate rows of the log: the newest snapshot plus every later batch."""
     try:
@@ -51,18 +59,20 @@ def read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
     if newest is None:
         return batches.drop("batch", "attempt")
     upto, folder = newest
-    snapshot = spark.read.parquet(folder)
+    # A snapshot without rows has no files to take the columns from.
+    snapshot = spark.read.schema(batches.select(*LOG_COLUMNS).schema).parquet(folder)
     later = batches.where(F.col("batch") > upto).drop("batch", "attempt")
     return snapshot.select(*LOG_COLUMNS).unionByName(later.select(*LOG_COLUMNS))
 
 
-def compact_log(spark: SparkSession, log_dir: str) -> int | None:
-    """Fold every applied batch into one snapshot of winners; returns its batch id.
+def compact_log(spark: SparkSession, log_dir: str, buckets: int = BUCKETS) -> int | None:
+    """Fold every applied batch into snapshots of winners, one per bucket; returns the batch id.
 
     Readers then start from the snapshot and read only batches after it, so
     their cost stays bounded by the history size instead of growing with
     every batch ever applied.  Nothing is deleted: older batches stay where
-    they are and are simply no longer read.
+    they are and are simply no longer read.  All buckets become visible
+    together, once the last one is written.
     """
     top = _next_batch_id(spark, log_dir) - 1
     newest = newest_snapshot(spark, f"{log_dir}_snapshots")
@@ -70,11 +80,21 @@ def compact_log(spark: SparkSession, log_dir: str) -> int | None:
         return None
     winners = latest_lines(
         read_log(spark, log_dir)
-    ).select(*LOG_COLUMNS)
-    winners.write.parquet(attempt_dir(f"{log_dir}_snapshots/upto={top}"))
+    ).select(*LOG_COLUMNS, series_bucket(buckets).alias("bucket"))
+    # Rebalance gives a bucket few files, and several writers if it is large.
+    winners = winners.hint("rebalance", "bucket").sortWithinPartitions("bucket", *SERIES, "trade_date")
+    winners.write.partitionBy("bucket").parquet(attempt_dir(f"{log_dir}_snapshots/upto={top}"))
     return top
 
 
+def read_snapshot(spark: SparkSession, log_dir: str) -> DataFrame | None:
+    """The history in the newest complete snapshots, with the ``bucket`` of each row."""
+    newest = newest_snapshot(spark, f"{log_dir}_snapshots")
+    if newest is None:
+        return None
+    return spark.read.schema(_history_schema().add("bucket", "integer")).parquet(newest[1])
+
+
 def current_history(spark: SparkSession, log_dir: str, series: DataFrame | None = None) -> DataFrame:
     """The history as of everything applied to the log so far.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from pricepaths.operators import history as hist
 from pricepaths.operators import returns as ret
+from pricepaths.plans import landing as L
+from pricepaths.plans import streaming as ST
 from pricepaths.streaming import history as sh
 from pricepaths.streaming import maintain as sm
 
@@ -132,3 +134,12 @@ def test_half_written_snapshots_are_ignored(spark, data_dir, scratch):
     assert sh.current_history(spark, log).count() == whole
     assert sh.compact_log(spark, log) == 0
     assert sh.current_history(spark, log).count() == whole
+
+
+def test_compacted_history_is_the_history_in_whole_buckets(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "odd")
+    got = ST.compact_history_log(spark, tables, scratch)
+    want = L.load_price_history(spark, tables)
+    assert got.drop("bucket").exceptAll(want).isEmpty() and want.exceptAll(got.drop("bucket")).isEmpty()
+    assert got.select("folder", "symbol", "bucket").distinct().count() == want.select("folder", "symbol").distinct().count()
+    assert ST.compact_history_log(spark, tables, scratch).exceptAll(got).isEmpty()
