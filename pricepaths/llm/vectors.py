@@ -140,12 +140,15 @@ def _range_links(graph: FlatGraph, exact: np.ndarray, least: float):
         _spanning(nodes[row], near[row, place], region)
     order = np.argsort(region, kind="stable")
     for members in np.split(order, np.flatnonzero(np.diff(region[order])) + 1):
-        if len(members) > 1:
-            for start in range(0, len(members), 1024):
-                part = members[start : start + 1024]
-                row, place = np.nonzero(exact[part] @ exact[members].T >= least)
-                other = members[place]
-                yield part[row][part[row] != other], other[part[row] != other]
+        if len(members) == 1:
+            continue
+        # Compared block by block, so that memory does not grow with the square of a region.
+        blocks = [members[start : start + 2048] for start in range(0, len(members), 2048)]
+        for part in blocks:
+            for others in blocks:
+                row, place = np.nonzero(exact[part] @ exact[others].T >= least)
+                one, other = part[row], others[place]
+                yield one[one != other], other[one != other]
 
 
 def _centres(vectors: DataFrame, size: int, most: int) -> dict[int, np.ndarray]:
