@@ -13,7 +13,7 @@ pre-aggregated per series before they are combined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepaths.sources.landing import attach_series
@@ -85,66 +85,57 @@ def quarantine_quote_lines(quote_lines: DataFrame) -> DataFrame:
     )
 
 
+def _close_range() -> dict[str, Column]:
+    """What :func:`_revised` needs to know about the lines of a day."""
+    return {
+        "n": F.count(F.lit(1)),
+        "n_filled": F.count("close"),
+        "lowest": F.min("close"),
+        "highest": F.max("close"),
+    }
+
+
+def _revised() -> Column:
+    """Whether a day's lines carry two distinct closes, NULL being a value of its own."""
+    some_null = (F.col("n_filled") > 0) & (F.col("n_filled") < F.col("n"))
+    return F.coalesce(F.col("lowest") < F.col("highest"), F.lit(False)) | some_null
+
+
 def history_quality(quote_lines: DataFrame) -> DataFrame:
     """Per series: loads, undated lines, repeats, revisions, NULL and zero closes.
 
-    Three pre-aggregations feed one series-level join: per load (line counts),
-    per dated day (distinct-close test and the kept line) and per series.
+    One scan groups the lines twice, by day and by load; both are reduced
+    before they move and then summed up per series.
     """
-    lines = attach_series(quote_lines)
-
-    per_load = lines.groupBy(*SERIES, "loaded_at").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("trade_date").isNull()).alias("n_undated"),
-    )
-    per_series_loads = per_load.groupBy(*SERIES).agg(
-        F.sum("n").alias("n_lines"),
-        F.count(F.lit(1)).alias("n_loads"),
-        F.sum("n_undated").alias("n_undated"),
-    )
-
-    dated = lines.where(F.col("trade_date").isNotNull())
-    day = Window.partitionBy(*SERIES_DAY)
-    # A day is revised when its lines carry two distinct closes, NULL being
-    # a value of its own: min < max, or some but not all closes are NULL.
-    per_day = (
-        dated.withColumn("_rank", F.row_number().over(_latest_first(SERIES_DAY)))
-        .withColumn("_rows", F.count(F.lit(1)).over(day))
-        .withColumn("_filled", F.count("close").over(day))
-        .withColumn("_lo", F.min("close").over(day))
-        .withColumn("_hi", F.max("close").over(day))
-        .where(F.col("_rank") == 1)
-        .withColumn(
-            "_revised",
-            (F.col("_lo") < F.col("_hi"))
-            | ((F.col("_filled") > 0) & (F.col("_filled") < F.col("_rows"))),
+    # Sorts a day's lines as the history does: the first line of the latest load is the smallest.
+    order = F.struct(
+        -F.unix_micros("loaded_at"), F.coalesce(F.col("line_no").cast("bigint"), F.lit(2**63 - 1)), "source_path"
+    )
+    groups = (
+        attach_series(quote_lines)
+        .groupingSets([SERIES_DAY, [*SERIES, "loaded_at"]], *SERIES_DAY, "loaded_at")
+        .agg(
+            (F.grouping("loaded_at") == 1).alias("by_day"),
+            F.min_by("close", order).alias("kept_close"),
+            *[value.alias(name) for name, value in _close_range().items()],
         )
     )
-    per_series_days = per_day.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("n_dates"),
-        F.sum("_rows").alias("n_dated"),
-        F.count_if("_revised").alias("n_revised"),
-        F.count_if(F.col("close").isNull()).alias("n_null_close"),
-        F.count_if(F.col("close") == 0).alias("n_zero_close"),
+    by_day = F.col("by_day")
+    dated = by_day & F.col("trade_date").isNotNull()
+    undated = by_day & F.col("trade_date").isNull()
+    return groups.groupBy(*SERIES).agg(
+        F.sum(F.when(by_day, F.col("n"))).alias("n_lines"),
+        F.count_if(~by_day).alias("n_loads"),
+        F.sum(F.when(undated, F.col("n")).otherwise(0)).alias("n_undated"),
+        F.count_if(dated).alias("n_dates"),
+        F.sum(F.when(dated, F.col("n") - 1).otherwise(0)).alias("n_superseded"),
+        F.count_if(dated & _revised()).alias("n_revised"),
+        F.count_if(dated & F.col("kept_close").isNull()).alias("n_null_close"),
+        F.count_if(dated & (F.col("kept_close") == 0)).alias("n_zero_close"),
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
     )
 
-    zero = F.lit(0).cast("bigint")
-    return per_series_loads.join(per_series_days, SERIES, "left").select(
-        *SERIES,
-        F.col("n_lines").cast("bigint").alias("n_lines"),
-        F.col("n_loads").cast("bigint").alias("n_loads"),
-        F.col("n_undated").cast("bigint").alias("n_undated"),
-        F.coalesce(F.col("n_dates"), zero).alias("n_dates"),
-        F.coalesce(F.col("n_dated") - F.col("n_dates"), zero).cast("bigint").alias("n_superseded"),
-        F.coalesce(F.col("n_revised"), zero).alias("n_revised"),
-        F.coalesce(F.col("n_null_close"), zero).alias("n_null_close"),
-        F.coalesce(F.col("n_zero_close"), zero).alias("n_zero_close"),
-        "first_date",
-        "last_date",
-    )
-
 
 def load_revisions(quote_lines: DataFrame) -> DataFrame:
     """Dated prices whose close changed between loads of the same file.
@@ -154,33 +145,23 @@ def load_revisions(quote_lines: DataFrame) -> DataFrame:
     """
     dated = attach_series(quote_lines.where(F.col("trade_date").isNotNull()))
     day = Window.partitionBy(*SERIES_DAY)
-    earliest = Window.partitionBy(*SERIES_DAY).orderBy(
-        F.col("loaded_at").asc(), F.col("line_no").asc_nulls_last(), F.col("source_path")
+    earliest = day.orderBy("loaded_at", F.col("line_no").asc_nulls_last(), "source_path").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
-    def whole(w):
-        return w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    first_struct = F.struct(F.col("close").alias("c"), F.col("loaded_at").alias("t"))
     ranked = (
         dated.withColumn("_rank", F.row_number().over(_latest_first(SERIES_DAY)))
-        .withColumn("_first", F.first(first_struct).over(whole(earliest)))
-        .withColumn("_loads", F.dense_rank().over(Window.partitionBy(*SERIES_DAY).orderBy("loaded_at")))
-        .withColumn("_n_loads", F.max("_loads").over(day))
-        .withColumn("_rows", F.count(F.lit(1)).over(day))
-        .withColumn("_filled", F.count("close").over(day))
-        .withColumn("_lo", F.min("close").over(day))
-        .withColumn("_hi", F.max("close").over(day))
-    )
-    revised = (F.col("_lo") < F.col("_hi")) | (
-        (F.col("_filled") > 0) & (F.col("_filled") < F.col("_rows"))
-    )
-    return ranked.where((F.col("_rank") == 1) & revised).select(
+        .withColumn("_first", F.first(F.struct("close", "loaded_at")).over(earliest))
+        .withColumn("_load", F.dense_rank().over(day.orderBy("loaded_at")))
+        .withColumn("n_loads", F.max("_load").over(day).cast("bigint"))
+        .withColumns({name: value.over(day) for name, value in _close_range().items()})
+    )
+    return ranked.where((F.col("_rank") == 1) & _revised()).select(
         *SERIES_DAY,
-        F.col("_first.c").alias("first_close"),
+        F.col("_first.close").alias("first_close"),
         F.col("close").alias("final_close"),
-        F.col("_first.t").alias("first_loaded_at"),
+        F.col("_first.loaded_at").alias("first_loaded_at"),
         F.col("loaded_at").alias("final_loaded_at"),
-        F.col("_n_loads").cast("bigint").alias("n_loads"),
+        "n_loads",
     )
 
 

@@ -9,6 +9,7 @@ and the warehouse folder (``sim_jobs``, ``quote_lines``).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -407,39 +408,38 @@ def forecast_and_backtest(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def write_results_job(spark: SparkSession, tables: str) -> DataFrame:
+def write_results_job(spark: SparkSession, tables: str, buckets: int = 16) -> DataFrame:
     """Deliver history, outlook, ledger and P&L as Parquet and CSV folders.
 
-    Returns one row per delivered table with its format, folder and rows.
+    The ledger lies in ``buckets`` folders by a hash of the job, so a million
+    jobs do not make a million files.  Returns one row per delivered table
+    with its format, folder and rows.
     """
     run = new_run_dir(spark, "results")
-    p = _plan(spark, tables)
-    legs = materialise(p.valid_legs, f"{run}/legs")
-    ledger = bt.backtest_ledger(signals_of(legs))
-    tables_out = {
-        "history": (
-            p.history.hint("rebalance", "symbol").sortWithinPartitions("symbol", "folder", "trade_date"),
-            "parquet",
-            ["symbol"],
-        ),
-        "outlook": (outlook_of(legs), "csv", []),
-        "ledger": (ledger, "parquet", ["job_id"]),
-        "pnl": (bt.portfolio_pnl(ledger, legs.select("job_id", "funds").distinct()), "csv", []),
-    }
     summary = []
-    for name, (df, fmt, parts) in tables_out.items():
+
+    def deliver(name: str, df: DataFrame, fmt: str, parts: tuple[str, ...] = ()) -> DataFrame:
         path = write_results(df, f"{run}/{name}", format=fmt, partition_by=parts)
-        reader = spark.read.option("header", True) if fmt == "csv" else spark.read
-        written = reader.format(fmt).load(path)
+        written = spark.read.schema(df.schema).option("header", True).format(fmt).load(path)
         summary.append(
             written.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(name).alias("table"), F.lit(fmt).alias("format"), F.lit(path).alias("path"), "n_rows"
             )
         )
-    out = summary[0]
-    for df in summary[1:]:
-        out = out.unionByName(df)
-    return out
+        return written
+
+    p = _plan(spark, tables)
+    legs = materialise(p.valid_legs, f"{run}/legs")
+    history = p.history.hint("rebalance", "symbol").sortWithinPartitions("symbol", "folder", "trade_date")
+    deliver("history", history, "parquet", ("symbol",))
+    deliver("outlook", outlook_of(legs), "csv")
+    ledger = bt.backtest_ledger(signals_of(legs)).withColumn(
+        "job_bucket", F.pmod(F.xxhash64("job_id"), F.lit(buckets)).cast("int")
+    )
+    ledger = ledger.hint("rebalance", "job_bucket").sortWithinPartitions("job_bucket", "job_id", "seq")
+    ledger = deliver("ledger", ledger, "parquet", ("job_bucket",))
+    deliver("pnl", bt.portfolio_pnl(ledger, legs.select("job_id", "funds").distinct()), "csv")
+    return reduce(DataFrame.unionByName, summary)
 
 
 def batch_runs(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
