@@ -88,10 +88,19 @@ class ToxicityModel:
 
 
 def train(
-    texts: list[np.ndarray], labels: np.ndarray, langs: list[str | None], epochs: int = 8, seed: int = 0
+    texts: list[np.ndarray],
+    labels: np.ndarray,
+    langs: list[str | None],
+    epochs: int = 8,
+    seed: int = 0,
+    stands_for: tuple[float, float] = (1.0, 1.0),
 ) -> ToxicityModel:
     """Fit the classifier; a fifth of the texts only chooses the epoch and the thresholds.
 
+    ``stands_for`` tells how many texts of the corpus each clean and each
+    toxic text represents, so that the thresholds suit the corpus and not a
+    sample with more toxic texts.
+
     The first embedding dimension starts as the smoothed log odds of the word
     among toxic texts, the others at random.
     """
@@ -129,7 +138,7 @@ def train(
             ), chance
     model, chance = kept
     model.embeddings = model.embeddings.astype(np.float32)
-    model.thresholds = _thresholds(chance, labels[check], [langs[i] for i in check])
+    model.thresholds = _thresholds(chance, labels[check], [langs[i] for i in check], stands_for)
     return model
 
 
@@ -160,7 +169,9 @@ def _step(model: ToxicityModel, text: np.ndarray, label: int, weight: float, rat
     model.embeddings[PAD] = 0.0
 
 
-def _thresholds(chance: np.ndarray, labels: np.ndarray, langs: list[str | None], least: int = 20) -> dict[str, float]:
+def _thresholds(
+    chance: np.ndarray, labels: np.ndarray, langs: list[str | None], stands_for: tuple[float, float], least: int = 20
+) -> dict[str, float]:
     """For every language, the threshold with the best F1 on texts not learned from.
 
     Of equally good thresholds the middle one is taken.  A language with
@@ -172,9 +183,10 @@ def _thresholds(chance: np.ndarray, labels: np.ndarray, langs: list[str | None],
         p, y = chance[mine], labels[mine]
         if min(y.sum(), len(y) - y.sum()) < least:
             continue
-        steps = np.linspace(0.1, 0.9, 81)
-        hits = np.array([((p >= s) & (y == 1)).sum() for s in steps])
-        value = 2 * hits / (np.array([(p >= s).sum() for s in steps]) + y.sum())
+        steps = np.linspace(0.02, 0.98, 97)
+        hits = stands_for[1] * np.array([((p >= s) & (y == 1)).sum() for s in steps])
+        wrong = stands_for[0] * np.array([((p >= s) & (y == 0)).sum() for s in steps])
+        value = 2 * hits / (hits + wrong + stands_for[1] * y.sum())
         out[lang] = float(np.median(steps[value == value.max()]))
     return out
 
@@ -199,6 +211,7 @@ def fit_toxicity(
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(lang).alias("lang"), utf8(text).alias("text"))
     # Ids are chosen before any text is read.
     usable = known.join(docs.select(F.col(key).alias("key")), "key", "left_semi")
+    total = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     chosen = None
     for value in (0, 1):
         part = usable.where(F.col("toxic") == value).orderBy(F.xxhash64("key", F.lit(seed)), "key").limit(sample)
@@ -213,7 +226,13 @@ def fit_toxicity(
     kinds = np.array([r.toxic for r in rows], dtype=np.int64)
     if len(set(kinds.tolist())) < 2:
         return None
-    model = train([np.frombuffer(r.words, dtype=np.int32).astype(np.int64) for r in rows], kinds, [r.lang for r in rows], seed=seed)
+    model = train(
+        [np.frombuffer(r.words, dtype=np.int32).astype(np.int64) for r in rows],
+        kinds,
+        [r.lang for r in rows],
+        seed=seed,
+        stands_for=tuple(max(1.0, total[value] / sample) for value in (0, 1)),
+    )
     model.languages = languages if model.thresholds else None
     return model
 
