@@ -138,6 +138,13 @@ def _range_links(graph: FlatGraph, exact: np.ndarray, least: float):
         score = np.einsum("qnd,qd->qn", graph.vectors[near], graph.vectors[nodes])
         row, place = np.nonzero((near >= 0) & (score >= least - 1e-4))
         _spanning(nodes[row], near[row, place], region)
+    # Links of some vectors by brute force: if regions split too many of them, everything is compared.
+    some = np.random.default_rng(0).permutation(n)[:256]
+    row, other = np.nonzero(exact[some] @ exact.T >= least)
+    row = some[row]
+    row, other = row[row != other], other[row != other]
+    if len(row) and np.mean(region[row] == region[other]) < 0.98:
+        region[:] = 0
     order = np.argsort(region, kind="stable")
     for members in np.split(order, np.flatnonzero(np.diff(region[order])) + 1):
         if len(members) == 1:
@@ -171,6 +178,70 @@ def _centres(vectors: DataFrame, size: int, most: int) -> dict[int, np.ndarray]:
     return {label: np.stack(c) for label, c in found.items()}
 
 
+def _reach(need: np.ndarray, weight: np.ndarray, covered: float) -> float:
+    """The least margin that is enough for the share ``covered`` of the weight."""
+    order = np.argsort(need)
+    total = np.cumsum(weight[order])
+    return float(need[order][np.searchsorted(total, covered * total[-1])]) if len(need) else 0.0
+
+
+def _margins(
+    vectors: DataFrame, centres: dict[int, np.ndarray], least: float, covered: float = 0.96, most: int = 16384
+) -> dict[int, float]:
+    """How far behind its nearest centre another one may be to get a vector too, by label.
+
+    A link is found if the one vector is also in the nearest cluster of the
+    other.  The margin is enough for the share ``covered`` of the links that
+    some vectors of the label have to all others, counted by link and by
+    vector, and of invented links at the cosine ``least``, since real ones can
+    be too rare to be drawn.  At most about ``most`` vectors are drawn.
+    """
+    centres = {label: c for label, c in centres.items() if len(c) > 1}
+    if not centres:
+        return {}
+    each = min(400, most / len(centres))
+    crowds = vectors.where(F.col("label").isin(list(centres)))
+    counts = crowds.groupBy("label").count()
+    drawn = crowds.join(counts, "label").where(unit_interval(13, F.col("id")) < each / F.col("count"))
+    drawn = drawn.select("label", "id", "vector").toPandas().sort_values(["label", "id"])
+    asked, needs = {}, {}
+    rng = np.random.default_rng(0)
+    for label, part in drawn.groupby("label"):
+        unit, c = _unit(part["vector"]), centres[label]
+        home = (unit @ c.T).argmax(axis=1)
+        asked[label] = part["id"].to_numpy(), unit, home
+        unit, home = np.repeat(unit, 5, axis=0), np.repeat(home, 5)
+        aside = rng.normal(size=unit.shape)
+        aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        score = (least * unit + math.sqrt(max(0.0, 1 - least**2)) * aside) @ c.T
+        needs[label] = _reach(score.max(axis=1) - score[np.arange(len(score)), home], np.ones(len(score)), covered)
+    shared = vectors.sparkSession.sparkContext.broadcast((centres, asked))
+
+    def measure(batches):
+        centres, asked = shared.value
+        for batch in batches:
+            for label, part in batch.groupby("label"):
+                if label not in asked:
+                    continue
+                ids, unit, home = asked[label]
+                others = _unit(part["vector"])
+                score = others @ centres[label].T
+                one, other = np.nonzero((unit @ others.T >= least) & (ids[:, None] != part["id"].to_numpy()))
+                need = score[other].max(axis=1) - score[other, home[one]]
+                links = pd.DataFrame({"label": label, "id": ids[one], "need": np.ceil(need * 100).astype(np.int64)})
+                yield links.groupby(["label", "id", "need"]).size().reset_index(name="links")
+
+    kind = vectors.schema["label"].dataType.simpleString()
+    true = crowds.select("label", "id", "vector").mapInPandas(measure, f"label {kind}, id long, need long, links long")
+    true = true.groupBy("label", "id", "need").agg(F.sum("links").alias("links")).toPandas()
+    for label, part in true.groupby("label"):
+        links, need = part["links"].to_numpy(), part["need"].to_numpy() / 100
+        alike = links / part.groupby("id")["links"].transform("sum").to_numpy()
+        needs[label] = max(needs[label], _reach(need, links, covered), _reach(need, alike, covered))
+    return needs
+
+
 def duplicate_vectors(
     table: DataFrame,
     key: str = "vec_id",
@@ -178,16 +249,16 @@ def duplicate_vectors(
     label: str = "label",
     least: float = 0.93,
     cluster_size: int = 4000,
-    overlap: int = 3,
     most_centres: int = 16384,
 ) -> DataFrame:
     """``id``, ``n_links`` and ``component`` of every vector.
 
     Vectors of one label link when their cosine is at least ``least``.
     Equal vectors are one node of the graph, however many there are.  Every
-    vector is in the ``overlap`` nearest clusters of its label and searched
-    for in the nearest one.  No link below ``least`` is returned; a few above
-    may be missed, see :func:`recall`.
+    vector is searched for in its nearest cluster, and is also in all clusters
+    that are nearly as close; how nearly is measured for each label, see
+    :func:`_margins`.  No link below ``least`` is returned; a few above may be
+    missed, at most about one in ten, see :func:`recall`.
 
     A vector that is null, empty, zero or not finite, or without a label, has
     no links and is its own component.  So is one whose length differs from
@@ -207,16 +278,18 @@ def duplicate_vectors(
         f"{run}/nodes",
     )
     centres = _centres(nodes, cluster_size, most_centres)
-    shared = table.sparkSession.sparkContext.broadcast(centres)
+    shared = table.sparkSession.sparkContext.broadcast((centres, _margins(nodes, centres, least)))
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def clusters(labels: pd.Series, vectors: pd.Series) -> pd.Series:
+        centres, margins = shared.value
         out = pd.Series([[0]] * len(labels), index=labels.index)
         for name, part in vectors.groupby(labels):
-            if name in shared.value:
-                score = _unit(part) @ shared.value[name].T
-                nearest = np.argsort(-score, axis=1, kind="stable")[:, :overlap]
-                out[part.index] = pd.Series(list(nearest.astype(np.int32)), index=part.index)
+            if name in margins:
+                score = _unit(part) @ centres[name].T
+                order = np.argsort(-score, axis=1, kind="stable").astype(np.int32)
+                many = (score >= score.max(axis=1, keepdims=True) - margins[name] - 1e-9).sum(axis=1)
+                out[part.index] = pd.Series([row[:k] for row, k in zip(order, many)], index=part.index)
         return out
 
     dealt = nodes.withColumn("clusters", clusters("label", "vector")).select(

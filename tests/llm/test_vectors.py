@@ -50,6 +50,18 @@ def test_recall_over_several_clusters(spark):
     assert recall(table, found) >= 0.95
 
 
+def test_recall_with_many_clusters(spark):
+    # Pairs at a cosine of about 0.935, with some 60 clusters to fall apart into.
+    rng = np.random.default_rng(4)
+    one, aside = rng.normal(size=(2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    both = np.concatenate((one, 0.935 * one + np.sqrt(1 - 0.935**2) * aside))
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(both.tolist())], SCHEMA)
+    assert recall(table, duplicate_vectors(table, cluster_size=100), queries=6000) >= 0.9
+
+
 def test_graph_finds_nearest(spark):
     vectors = near_copies(3, 500, 4, noise=0.08, size=24)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
