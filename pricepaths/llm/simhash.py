@@ -225,13 +225,18 @@ def simhash_groups(
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of every SimHash group.
+    """``docs`` with one row, the one with the smallest id, of every SimHash group.
 
-    Rows without an id are kept, since none can be told from its copies.
+    Rows are told apart by a number of their own, so rows that share an id
+    are judged each by its text.  A row without an id is kept only if its
+    whole group has none.
     """
-    groups = simhash_groups(docs, key, **settings)
+    run = new_run_dir(docs.sparkSession, "simhash_copies")
+    # Written, so that a row has the same number in every later read.
+    numbered = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), f"{run}/rows")
+    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), "_row")
+    groups = simhash_groups(numbered.withColumn("_place", place), "_place", **settings)
     copies = materialise(
-        groups.where(F.col("id") != F.col("component")).select(F.col("id").alias("copy")),
-        new_run_dir(docs.sparkSession, "simhash_copies"),
+        groups.where(F.col("id._row") != F.col("component._row")).select("id._row"), f"{run}/copies"
     )
-    return docs.join(copies, docs[key] == copies["copy"], "left_anti")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)

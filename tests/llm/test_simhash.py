@@ -74,6 +74,13 @@ def test_groups_are_named_by_their_smallest_id(documents):
     assert simhash_groups(documents([])).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(documents):
+    texts = {name: " ".join(f"{name}{i}" for i in range(50)) for name in "abcd"}
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "b"), (None, "c"), (None, "c"), (None, "d"), (4, "d")]
+    kept = keep_one_of_each(documents([(i, texts[name]) for i, name in rows])).collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 1), ("b", 2), ("c", None), ("d", 4)]
+
+
 def test_components_of_chains_stars_and_repeats(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
     table = spark.createDataFrame(links, "a long, b long")
