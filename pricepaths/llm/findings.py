@@ -34,17 +34,19 @@ class SecretModel:
 
 
 def candidates(texts: DataFrame, text: str = "text") -> DataFrame:
-    """One row per possible secret: the other columns, ``position``, ``candidate`` and its neighbours.
+    """One row per possible secret: the other columns, ``position``, ``run``, ``candidate`` and its neighbours.
 
     A candidate is a run of 20 or more letters, digits and ``+/_=-`` within a
-    word; ``position`` counts the words before it.  Neighbouring words come
-    without digits, so that no secret serves as context.  A word with several
-    runs gives its first.  Null and short texts have no candidates.
+    word; ``position`` counts the words before it and ``run`` the candidates
+    before it in the same word.  Neighbouring words come without digits, so
+    that no secret serves as context.  Null and short texts have no candidates.
     """
-    others = [F.col(c) for c in texts.columns if c not in {text, "position", "candidate", *NEIGHBOURS}]
+    others = [F.col(c) for c in texts.columns if c not in {text, "position", "run", "candidate", *NEIGHBOURS}]
     words = F.split(F.col(text), r"\s+")
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.rlike(F.get("words", i), F.lit(CANDIDATE)))
 
+    runs = F.regexp_extract_all(F.get("words", "position"), F.lit(CANDIDATE), F.lit(0))
+
     def beside(step: int) -> Column:
         word = F.when(F.col("position") + step >= 0, F.get("words", F.col("position") + step))
         return F.lower(F.regexp_replace(F.coalesce(word, F.lit("")), "[0-9]", ""))
@@ -53,10 +55,12 @@ def candidates(texts: DataFrame, text: str = "text") -> DataFrame:
         texts.where(F.rlike(text, F.lit(CANDIDATE)))
         .select(*others, words.alias("words"))
         .select(*others, "words", F.explode(places).alias("position"))
+        .select(*others, "words", "position", F.posexplode(runs).alias("run", "candidate"))
         .select(
             *others,
             "position",
-            F.regexp_extract(F.get("words", "position"), CANDIDATE, 0).alias("candidate"),
+            "run",
+            "candidate",
             beside(-2).alias("before_2"),
             beside(-1).alias("before_1"),
             beside(1).alias("after_1"),
@@ -131,8 +135,8 @@ def review_findings(
 ) -> DataFrame:
     """All candidates of ``docs`` with the forest's ``score`` and ``secret``, its decision.
 
-    Returns ``id``, ``path``, ``position``, ``candidate``, ``score`` and
-    ``secret``.  Without a model nothing can be ruled out: every score is 1.
+    Returns ``id``, ``path``, ``position``, ``run``, ``candidate``, ``score``
+    and ``secret``.  Without a model nothing can be ruled out: every score is 1.
     """
     found = candidates(docs.select(F.col(key).alias("id"), F.col(path).cast("string").alias("path"), F.col(text).alias("text")))
     if model is None:
@@ -140,4 +144,4 @@ def review_findings(
     else:
         rows, _ = _features(found, "path", model.dictionary)
         scored = model.forest.transform(rows).withColumn("score", vector_to_array("probability")[1])
-    return scored.select("id", "path", "position", "candidate", "score", (F.col("score") >= 0.5).alias("secret"))
+    return scored.select("id", "path", "position", "run", "candidate", "score", (F.col("score") >= 0.5).alias("secret"))

@@ -40,6 +40,23 @@ def test_candidates_neighbours_and_odd_rows(spark):
     ]
 
 
+def test_every_run_of_a_word_is_a_candidate(spark):
+    # Made-up credentials for the test.
+    one, two, three = "A1" * 12, "b2" * 12, "C3" * 12
+    rows = [(1, f"see a:{one};b:{two}"), (2, f"{one}.{two}.{three}"), (3, f'{{"k":"{one}","l":"{one}"}} {two}')]
+    found = candidates(spark.createDataFrame(rows, "id long, text string")).collect()
+    assert sorted((r.id, r.position, r.run, r.candidate) for r in found) == [
+        (1, 1, 0, one),
+        (1, 1, 1, two),
+        (2, 0, 0, one),
+        (2, 0, 1, two),
+        (2, 0, 2, three),
+        (3, 0, 0, one),
+        (3, 0, 1, one),
+        (3, 1, 0, two),
+    ]
+
+
 def test_nothing_to_learn_from(spark, documents):
     one_kind = spark.createDataFrame([invented(0), (None, None, 1), ("x", "y", None)], SCHEMA)
     assert fit_findings(one_kind) is None
