@@ -88,7 +88,7 @@ def duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("component").alias("component_id"),
-        (F.col("id") == F.col("component")).alias("kept"),
+        F.col("id").eqNullSafe(F.col("component")).alias("kept"),
     )
 
 

@@ -158,7 +158,7 @@ def _range_links(graph: FlatGraph, exact: np.ndarray, least: float):
                 yield one[one != other], other[one != other]
 
 
-def _centres(vectors: DataFrame, size: int, most: int) -> dict[int, np.ndarray]:
+def _centres(vectors: DataFrame, size: int, most: int) -> dict[str, np.ndarray]:
     """Cluster centres of every label with more than about ``size`` vectors.
 
     They are drawn from the vectors, at most about ``most`` in all, and no two
@@ -168,8 +168,8 @@ def _centres(vectors: DataFrame, size: int, most: int) -> dict[int, np.ndarray]:
     if not counts:
         return {}
     size = max(size, math.ceil(sum(counts.values()) / most))
-    drawn = vectors.where(F.col("label").isin(list(counts))).where(unit_interval(7, F.col("id")) < 1 / size)
-    found: dict[int, list[np.ndarray]] = {}
+    drawn = vectors.where(F.col("label").isin(list(counts))).where(unit_interval(7, F.col("vector")) < 1 / size)
+    found: dict[str, list[np.ndarray]] = {}
     for row in drawn.select("label", "vector").orderBy("label", "id").toLocalIterator():
         centre = _unit(pd.Series([row.vector]))[0]
         others = found.setdefault(row.label, [])
@@ -186,8 +186,8 @@ def _reach(need: np.ndarray, weight: np.ndarray, covered: float) -> float:
 
 
 def _margins(
-    vectors: DataFrame, centres: dict[int, np.ndarray], least: float, covered: float = 0.96, most: int = 16384
-) -> dict[int, float]:
+    vectors: DataFrame, centres: dict[str, np.ndarray], least: float, covered: float = 0.96, most: int = 16384
+) -> dict[str, float]:
     """How far behind its nearest centre another one may be to get a vector too, by label.
 
     A link is found if the one vector is also in the nearest cluster of the
@@ -202,7 +202,7 @@ def _margins(
     each = min(400, most / len(centres))
     crowds = vectors.where(F.col("label").isin(list(centres)))
     counts = crowds.groupBy("label").count()
-    drawn = crowds.join(counts, "label").where(unit_interval(13, F.col("id")) < each / F.col("count"))
+    drawn = crowds.join(counts, "label").where(unit_interval(13, F.col("vector")) < each / F.col("count"))
     drawn = drawn.select("label", "id", "vector").toPandas().sort_values(["label", "id"])
     asked, needs = {}, {}
     rng = np.random.default_rng(0)
@@ -232,8 +232,7 @@ def _margins(
                 links = pd.DataFrame({"label": label, "id": ids[one], "need": np.ceil(need * 100).astype(np.int64)})
                 yield links.groupby(["label", "id", "need"]).size().reset_index(name="links")
 
-    kind = vectors.schema["label"].dataType.simpleString()
-    true = crowds.select("label", "id", "vector").mapInPandas(measure, f"label {kind}, id long, need long, links long")
+    true = crowds.select("label", "id", "vector").mapInPandas(measure, "label string, id long, need long, links long")
     true = true.groupBy("label", "id", "need").agg(F.sum("links").alias("links")).toPandas()
     for label, part in true.groupby("label"):
         links, need = part["links"].to_numpy(), part["need"].to_numpy() / 100
@@ -253,7 +252,7 @@ def duplicate_vectors(
 ) -> DataFrame:
     """``id``, ``n_links`` and ``component`` of every vector.
 
-    Vectors of one label link when their cosine is at least ``least``.
+    Vectors of one label and length link when their cosine is at least ``least``.
     Equal vectors are one node of the graph, however many there are.  Every
     vector is searched for in its nearest cluster, and is also in all clusters
     that are nearly as close; how nearly is measured for each label, see
@@ -261,22 +260,21 @@ def duplicate_vectors(
     missed, at most about one in ten, see :func:`recall`.
 
     A vector that is null, empty, zero or not finite, or without a label, has
-    no links and is its own component.  So is one whose length differs from
-    that of most vectors of its label.
+    no links and is its own component.  Rows without an id belong to their
+    component but never name it.
     """
     run = new_run_dir(table.sparkSession, "vectors")
-    plain = table.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
+    plain = table.select(F.col(key).alias("name"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good = F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     plain = plain.withColumn("good", F.coalesce(good, F.lit(False)))
-    usual = plain.where("good").groupBy("label").agg(F.mode(F.size("vector"), True).alias("usual"))
-    usual = materialise(usual, f"{run}/usual")
-    plain = plain.join(usual, "label", "left").withColumn("good", F.col("good") & (F.size("vector") == F.col("usual")))
-    plain = materialise(plain.drop("usual"), f"{run}/vectors")
-    nodes = materialise(
-        plain.where("good").groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
-        f"{run}/nodes",
-    )
+    # From here on a label is one only together with the length of its vectors.
+    plain = plain.withColumn("label", F.concat(F.size("vector").cast("string"), F.lit(":"), F.col("label").cast("string")))
+    plain = materialise(plain, f"{run}/vectors")
+    nodes = plain.where("good").groupBy("label", "vector").agg(F.min("name").alias("name"), F.count("*").alias("copies"))
+    # Numbered in the order of their names, so the smallest node of a component has its smallest name.
+    nodes = nodes.orderBy(F.asc_nulls_last("name"), "label", "vector").withColumn("id", F.monotonically_increasing_id())
+    nodes = materialise(nodes, f"{run}/nodes")
     centres = _centres(nodes, cluster_size, most_centres)
     shared = table.sparkSession.sparkContext.broadcast((centres, _margins(nodes, centres, least)))
 
@@ -335,19 +333,22 @@ def duplicate_vectors(
     )
     parts = connected_components(found.where(F.col("id") != F.col("to")).select("id", "to"))
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
+    roots = parts.select("component").distinct().join(nodes.select(F.col("id").alias("component"), F.col("name").alias("root")), "component")
     result = (
         nodes.join(totals, "id")
-        .join(parts.withColumnRenamed("node", "id"), "id", "left")
+        .join(parts.join(roots, "component").withColumnRenamed("node", "id"), "id", "left")
         .select(
             "label",
             "vector",
             (F.col("links") + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "id").alias("component"),
+            F.when(F.col("component").isNull(), F.col("name")).otherwise(F.col("root")).alias("component"),
         )
     )
     result = materialise(result, f"{run}/result")
-    linked = plain.where("good").join(result, ["label", "vector"]).select("id", "n_links", "component")
-    alone = plain.where("not good").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    linked = plain.where("good").join(result, ["label", "vector"]).select(F.col("name").alias("id"), "n_links", "component")
+    alone = plain.where("not good").select(
+        F.col("name").alias("id"), F.lit(0).cast("long").alias("n_links"), F.col("name").alias("component")
+    )
     return linked.unionByName(alone)
 
 
@@ -363,7 +364,7 @@ def recall(
     """The share of true links that ``found`` has, by brute force for some vectors.
 
     At most about ``queries`` vectors, drawn by a hash of their id, are
-    compared with all rows.  Their vectors must be valid.
+    compared with all rows.  Their vectors must be valid and of one length.
     """
     share = min(1.0, queries / max(1, table.count()))
     drawn = table.where(unit_interval(11, F.col(key)) < share).select(key, vector, label).toPandas()

@@ -39,6 +39,16 @@ def test_links_and_odd_rows(spark):
     assert {r.id: (r.n_links, r.component) for r in got} == compared(rows)
 
 
+def test_vectors_of_two_lengths_and_without_id(spark):
+    long, short, other = [1.0] * 16, [1.0] * 8, [1.0, -1.0] * 8
+    rows = [(1, long, 0), (2, long, 0), (3, long, 0), (4, short, 0), (5, short, 0), (None, other, 0), (None, short, 0)]
+    got = duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.id or 0, r.n_links, r.component) for r in got if r.component) == [
+        (0, 2, 4), (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 2, 4), (5, 2, 4)
+    ]
+    assert [(r.id, r.n_links) for r in got if r.component is None] == [(None, 0)]
+
+
 def test_recall_over_several_clusters(spark):
     rows = [(i, v, 0) for i, v in enumerate(near_copies(2, 1200, 3, size=32).tolist())]
     table = spark.createDataFrame(rows, SCHEMA)
