@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepaths.llm import decontamination, language, mixing, repeats, shards, simhash, toxicity, vectors, warc
+from pricepaths.llm import decontamination, language, mixing, pieces, repeats, shards, simhash, toxicity, vectors, warc
 from pricepaths.sources.tables import read_table
 
 
@@ -112,3 +112,16 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
         F.col("language.share").alias("score"),
         F.col("language.langs").alias("langs"),
     )
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """How many SentencePiece ids every document takes, with digests of the ids and of what they decode to."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    model = pieces.read_model()
+    decode = pieces.decoder(docs, model)
+    return pieces.encode_texts(docs, model).select(
+        "doc_id",
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("pieces.ids")).cast("binary"), 256).alias("decoded_sha256"),
+    )
