@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepaths.llm import decontamination, language, mixing, pieces, repeats, shards, simhash, toxicity, vectors, warc
+from pricepaths.llm import decontamination, language, mixing, pieces, repeats, search, shards, simhash, toxicity, variants, vectors, warc
+from pricepaths.plans.workspace import materialise, new_run_dir
 from pricepaths.sources.tables import read_table
 
 
@@ -114,6 +115,12 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def benchmark_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """The fifty documents that match every benchmark item best."""
+    found = search.search_items(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), most=50)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """How many SentencePiece ids every document takes, with digests of the ids and of what they decode to."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
@@ -125,3 +132,14 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(decode(F.col("pieces.ids")).cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Rare spellings of the documents' longer words, each with the common word it stands for.
+
+    About one word in 31 of every document loses a letter first, so that
+    there are misspellings whose right form is known.
+    """
+    words = variants.count_words(read_table(spark, tables, "documents"), least_letters=7, dropped=31).where("n >= 2")
+    counted = materialise(words, new_run_dir(spark, "variants"))
+    return variants.group_variants(counted, ratio=10)

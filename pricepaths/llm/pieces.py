@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from pricepaths.llm.texts import utf8
+from pricepaths.llm.texts import int_lists, utf8
 
 SPACE = "▁".encode()
 #: Space symbols and the letters up to the next one; no piece reaches over the end of such a unit.
@@ -188,13 +188,6 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _whole_numbers(arrays: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, arrays)])
-    flat = np.concatenate(arrays) if arrays else np.zeros(0, np.int32)
-    kind = pa.list_(pa.field("element", pa.int32(), nullable=False))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()), type=kind)
-
-
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """``docs`` with a struct column ``pieces``: ids and source spans of every text's pieces.
 
@@ -209,7 +202,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
         encoder = PieceModel(shared.value)
         for batch in batches:
             columns = list(zip(*(encoder.encode(t.as_py() or b"") for t in batch))) or [[], [], []]
-            yield pa.StructArray.from_arrays([_whole_numbers(list(c)) for c in columns], PIECES.fieldNames())
+            yield pa.StructArray.from_arrays([int_lists(c) for c in columns], PIECES.fieldNames())
 
     encode = F.arrow_udf(run, PIECES).asNondeterministic()
     return docs.withColumn("pieces", encode(utf8(F.make_valid_utf8(F.col(text).cast("string")))))

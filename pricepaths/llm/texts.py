@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +59,24 @@ def _runs(batch: pa.Array, chunk_bytes: int) -> Iterator[list[bytes | None]]:
         yield texts
 
 
+def text_parts(text: bytes, size: int = 4 << 20) -> Iterator[bytes]:
+    """A text in parts of about ``size`` bytes, cut only before spaces."""
+    start = 0
+    while start < len(text):
+        stop = text.find(b" ", start + size) if start + size < len(text) else -1
+        stop = len(text) if stop < 0 else stop
+        yield text[start:stop]
+        start = stop
+
+
+def int_lists(arrays: Sequence[np.ndarray]) -> pa.Array:
+    """An Arrow list column of whole numbers without going through Python objects."""
+    ends = np.cumsum([0, *map(len, arrays)])
+    flat = np.concatenate(arrays) if len(arrays) else np.zeros(0)
+    kind = pa.list_(pa.field("element", pa.int32(), nullable=False))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.astype(np.int32)), type=kind)
+
+
 def unit_interval(*keys: Column | int) -> Column:
     """A repeatable number strictly between 0 and 1, drawn from the keys."""
     bits = F.xxhash64(*[F.lit(k) if isinstance(k, int) else k for k in keys])
