@@ -143,7 +143,7 @@ def benchmark_hits(
         find = per_batch(lambda tables=tables: _finder(tables.value), HITS)
         if passes:
             out = materialise(out, new_run_dir(spark, "benchmark_hits"))
-            out = _merged(out.withColumn("more", find(utf8(text))))
+            out = _merged(out.withColumn("hits", F.struct("hits", find(utf8(text)).alias("more"))))
         else:
             out = out.withColumn("hits", find(utf8(text)))
         passes += 1
@@ -153,7 +153,7 @@ def benchmark_hits(
 
 
 def _merged(out: DataFrame) -> DataFrame:
-    """Add the hits in column ``more`` to those of earlier passes."""
+    """Add the hits of the last pass, ``more``, to those of earlier ones."""
 
     def union(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for first, second in pairs:
@@ -164,14 +164,14 @@ def _merged(out: DataFrame) -> DataFrame:
             yield pa.array(masks, type=pa.binary())
 
     either = F.arrow_udf(union, T.BinaryType()).asNondeterministic()
-    out = out.withColumn("mask", either("hits.mask", "more.mask"))
-    marked = F.regexp_count(F.hex("mask"), F.lit("01")).cast("long")
-    return out.withColumn(
+    both = F.struct("hits.hits", "hits.more", either("hits.hits.mask", "hits.more.mask").alias("mask"))
+    marked = F.regexp_count(F.hex("hits.mask"), F.lit("01")).cast("long")
+    return out.withColumn("hits", both).withColumn(
         "hits",
         F.struct(
-            F.col("hits.n_words").alias("n_words"),
+            F.col("hits.hits.n_words").alias("n_words"),
             F.coalesce(marked, F.lit(0).cast("long")).alias("n_hit"),
-            F.array_sort(F.array_union("hits.items", "more.items")).alias("items"),
-            F.col("mask").alias("mask"),
+            F.array_sort(F.array_union("hits.hits.items", "hits.more.items")).alias("items"),
+            F.col("hits.mask").alias("mask"),
         ),
-    ).drop("more", "mask")
+    )

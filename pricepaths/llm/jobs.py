@@ -17,14 +17,14 @@ def held_out(doc_id: Column | str) -> Column:
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
-    copies, _ = mixing.mix_sources(read_table(spark, tables, "documents"))
-    return copies.select(
+    return mixing.mix_sources(read_table(spark, tables, "documents")).select(
         F.col("id").alias("doc_id"),
         "size",
         "source_size",
         "target",
         (F.col("copies") * F.col("size")).cast("long").alias("taken"),
         "copies",
+        "chance",
     )
 
 
@@ -123,14 +123,12 @@ def benchmark_sources(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """How many SentencePiece ids every document takes, with digests of the ids and of what they decode to."""
-    docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    model = pieces.read_model()
-    decode = pieces.decoder(docs, model)
-    return pieces.encode_texts(docs, model).select(
+    docs = read_table(spark, tables, "documents")
+    return pieces.encode_texts(docs, pieces.read_model(), keep=["doc_id"], decoded=True).select(
         "doc_id",
         F.size("pieces.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("pieces.ids")).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("pieces.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,14 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from pricepaths.llm.texts import int_lists, utf8
 
 SPACE = "▁".encode()
-#: Space symbols and the letters up to the next one; no piece reaches over the end of such a unit.
-_UNITS = re.compile("▁*[^▁]+|▁+")
+#: A unit is a run of letters with the space symbols before it.  No piece may reach over the end of
+#: a unit, so each is merged by itself.  The second kind also ends where Latin letters meet others.
+_WORDS = re.compile("▁*[^▁]+|▁+")
+_LATIN = "A-Za-zÀ-ɏ"
+_SCRIPTS = re.compile(f"▁*[{_LATIN}]+|▁*[^▁{_LATIN}]+|▁+")
+_MIXED = re.compile(f"[{_LATIN}][^{_LATIN}]|[^▁{_LATIN}][{_LATIN}]")
 
-PIECES = T.StructType([T.StructField(name, T.ArrayType(T.IntegerType(), False)) for name in ("ids", "begins", "ends")])
+NUMBERS = T.ArrayType(T.IntegerType(), False)
 
 
 def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -118,6 +123,8 @@ class PieceModel:
         rules.precompiled_charsmap, rules.add_dummy_prefix, rules.remove_extra_whitespaces = b"", False, False
         self.merges = SentencePieceProcessor(model_proto=spec.SerializeToString())
         self.units = _Units(self.merges)
+        mixed = any(p.type == p.NORMAL and _MIXED.search(p.piece) for p in spec.pieces)
+        self.split = (_WORDS if mixed else _SCRIPTS).findall
 
     def normalised(self, text: bytes, part: int = 1 << 20) -> Iterator[tuple[bytes, np.ndarray]]:
         """The normalised text in parts, each with the source place of every byte and of its end."""
@@ -167,7 +174,7 @@ class PieceModel:
         found, tail, places = [], "", np.zeros(1, np.int64)
         for part, origin in self.normalised(text):
             places = np.concatenate((places[:-1], origin))
-            units = _UNITS.findall(tail + part.decode())
+            units = self.split(tail + part.decode())
             if origin[-1] < len(text):
                 # The last unit may go on in the next part.
                 tail = units.pop() if units else ""
@@ -182,30 +189,55 @@ class PieceModel:
         return tuple(np.concatenate([f[i] for f in found]).astype(np.int32) if found else np.zeros(0, np.int32) for i in range(3))
 
 
+@lru_cache(maxsize=1)
+def _loaded(model: bytes) -> tuple[PieceModel, SentencePieceProcessor]:
+    """Kept by a worker for its next task, with the units merged so far."""
+    return PieceModel(model), SentencePieceProcessor(model_proto=model)
+
+
 def read_model(path: str | None = None) -> bytes:
     """The model file at ``path``; by default the 32,000-piece BPE model of the folder ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: Sequence[str] | None = None, decoded: bool = False) -> DataFrame:
     """``docs`` with a struct column ``pieces``: ids and source spans of every text's pieces.
 
-    ``begins`` and ``ends`` are byte places in the UTF-8 text.  A null or
-    empty text has no pieces.  Malformed UTF-8 is read as U+FFFD, and spans
-    then refer to that.  An existing column ``pieces`` is replaced.  Long
-    texts are normalised and merged part by part, with the same result.
+    ``begins`` and ``ends`` are byte places in the UTF-8 text.  With
+    ``decoded``, the struct also has the text that the ids decode to.  A null
+    or empty text has no pieces.  Malformed UTF-8 is read as U+FFFD, and spans
+    then refer to that.  ``keep`` names the columns that the result needs, by
+    default all; an existing column ``pieces`` is replaced.
+
+    Long texts are normalised and merged part by part, and results leave the
+    task a few megabytes at a time.
     """
+    columns = [c for c in (docs.columns if keep is None else keep) if c != "pieces"]
+    rows = docs.select(
+        F.struct(*columns, F.lit(0).alias("_")).alias("row"), utf8(F.make_valid_utf8(F.col(text).cast("string"))).alias("text")
+    )
+    fields = [T.StructField(name, NUMBERS) for name in ("ids", "begins", "ends")]
+    pieces = T.StructType(fields + [T.StructField("decoded", T.StringType())] * decoded)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceModel(shared.value)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, library = _loaded(shared.value)
         for batch in batches:
-            columns = list(zip(*(encoder.encode(t.as_py() or b"") for t in batch))) or [[], [], []]
-            yield pa.StructArray.from_arrays([int_lists(c) for c in columns], PIECES.fieldNames())
-
-    encode = F.arrow_udf(run, PIECES).asNondeterministic()
-    return docs.withColumn("pieces", encode(utf8(F.make_valid_utf8(F.col(text).cast("string")))))
+            start, size, encoded = 0, 0, []
+            for place, value in enumerate(batch.column(1), 1):
+                encoded.append(encoder.encode(value.as_py() or b""))
+                size += len(encoded[-1][0])
+                if size >= 1 << 19 or place == batch.num_rows:
+                    found = [int_lists(column) for column in zip(*encoded)]
+                    if decoded:
+                        found.append(pa.array([library.decode(ids) if len(ids) else "" for ids, _, _ in encoded], pa.string()))
+                    struct = pa.StructArray.from_arrays(found, pieces.fieldNames())
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, place - start), struct], ["row", "pieces"])
+                    start, size, encoded = place, 0, []
+
+    schema = T.StructType([rows.schema["row"], T.StructField("pieces", pieces)])
+    return rows.mapInArrow(run, schema).select(*[F.col("row")[c].alias(c) for c in columns], "pieces")
 
 
 def decoder(docs: DataFrame, model: bytes) -> Callable[[Column], Column]:
@@ -213,7 +245,7 @@ def decoder(docs: DataFrame, model: bytes) -> Callable[[Column], Column]:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=shared.value)
+        _, processor = _loaded(shared.value)
         for batch in batches:
             yield pa.array([processor.decode(ids.as_py() or []) or "" for ids in batch], pa.string())
 

@@ -224,7 +224,7 @@ def simhash_groups(
     return marked.join(named, "fingerprint").select("id", "fingerprint", "component")
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """``docs`` with one row, the one with the smallest id, of every SimHash group.
 
     Rows are told apart by a number of their own, so rows that share an id
@@ -232,11 +232,9 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", **settings) -> DataFr
     whole group has none.
     """
     run = new_run_dir(docs.sparkSession, "simhash_copies")
+    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
     # Written, so that a row has the same number in every later read.
-    numbered = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), f"{run}/rows")
-    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), "_row")
-    groups = simhash_groups(numbered.withColumn("_place", place), "_place", **settings)
-    copies = materialise(
-        groups.where(F.col("id._row") != F.col("component._row")).select("id._row"), f"{run}/copies"
-    )
-    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
+    numbered = materialise(docs.select(F.struct(*docs.columns).alias("document"), F.col(text).alias("text"), place.alias("place")), f"{run}/rows")
+    groups = simhash_groups(numbered, "place", "text", **settings)
+    copies = materialise(groups.where(F.col("id.row") != F.col("component.row")).select(F.col("id.row").alias("copy")), f"{run}/copies")
+    return numbered.join(copies, F.col("place.row") == F.col("copy"), "left_anti").select("document.*")

@@ -24,6 +24,7 @@ from pricepaths.plans.workspace import materialise, new_run_dir
 
 GZIP = 31
 ID_PREFIX = "urn:page:"
+ROW_PREFIX = "urn:row:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -47,8 +48,19 @@ def _lines(first: str, fields: dict[str, str | None]) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n"
 
 
-def encode_record(page: str | None, uri: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
-    """One record as a gzip member.
+def record_name(page: str | None, row: int = 0) -> str:
+    """The id of a page's record; the row's number tells rows apart that repeat a page or have no id."""
+    return f"{ROW_PREFIX}{row}" if page is None else f"{ID_PREFIX}{quote(page, safe='')}#{row}"
+
+
+def page_of(record: str | None) -> str | None:
+    """The page behind a record id."""
+    record = (record or "").strip("<>")
+    return unquote(record.removeprefix(ID_PREFIX).partition("#")[0]) if record.startswith(ID_PREFIX) else None
+
+
+def encode_record(name: str, uri: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+    """One record as a gzip member; ``refers_to`` names the record that a revisit repeats.
 
     A revisit keeps the HTTP header, and with it the payload's length, but not the payload.
     """
@@ -61,11 +73,11 @@ def encode_record(page: str | None, uri: str | None, payload: bytes, refers_to:
         "WARC/1.1",
         {
             "WARC-Type": "revisit" if revisit else "response",
-            "WARC-Record-ID": f"<{ID_PREFIX}{quote(page, safe='')}>" if page is not None else f"<{uuid.uuid4().urn}>",
+            "WARC-Record-ID": f"<{name}>",
             "WARC-Date": date,
             "WARC-Target-URI": uri,
             "WARC-Profile": REVISIT_PROFILE if revisit else None,
-            "WARC-Refers-To": f"<{ID_PREFIX}{quote(refers_to, safe='')}>" if revisit else None,
+            "WARC-Refers-To": f"<{refers_to}>" if revisit else None,
             "WARC-Payload-Digest": "sha1:" + sha1_base32(payload),
             "WARC-Block-Digest": "sha1:" + sha1_base32(block),
             "Content-Type": "application/http; msgtype=response",
@@ -134,10 +146,10 @@ def write_archives(
 ) -> DataFrame:
     """Write every page as a WARC record; returns the archives' ``path`` and ``records``.
 
-    Of the pages with one payload of at least ``min_revisit_bytes`` bytes, the
-    one with the smallest id is stored and the others refer to it.  Null html
-    is an empty payload.  Pages without an id are always stored whole, and so
-    are repeated rows of the page that others refer to.
+    Of the rows with one payload of at least ``min_revisit_bytes`` bytes, one
+    with the smallest page id is stored and all others refer to it, repeated
+    rows and rows without an id included.  Null html is an empty payload, an
+    empty table gives no archives with records.
 
     Each task starts a new archive after ``archive_bytes``.  Names are unique
     to the attempt, and only archives of attempts that finished are returned,
@@ -148,25 +160,29 @@ def write_archives(
     folder = folder or new_run_dir(pages.sparkSession, "warc") + "/archives"
     manifest = new_run_dir(pages.sparkSession, "warc")
     named = pages.select(
-        F.col(page).alias("page"),
+        F.struct(F.col(page).alias("page"), F.monotonically_increasing_id().alias("row")).alias("name"),
         F.col(uri).cast("string").alias("uri"),
         F.coalesce(utf8(html), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
-    # Only digests that several pages share are joined back; copies of one
+    # Written, so that a row has the same number in both reads.
+    named = materialise(named, f"{manifest}/rows")
+    # Only digests that several rows share are joined back; copies of one
     # payload are counted before they are moved.
     first = (
         named.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.min("page").alias("first"), F.count("*").alias("pages"))
-        .where("pages > 1")
-        .select("digest", "first")
+        .agg(F.min(F.struct(F.col("name.page").isNull(), "name")).alias("first"), F.count("*").alias("rows"))
+        .where("rows > 1")
+        .select("digest", F.col("first.name").alias("first"))
     )
     first = materialise(first, f"{manifest}/first")
     rows = named.join(first, "digest", "left").select(
-        F.col("page").cast("string").alias("page"),
+        F.col("name.page").cast("string").alias("page"),
+        F.col("name.row").alias("row"),
         "uri",
         "payload",
-        F.when(F.col("page") != F.col("first"), F.col("first").cast("string")).alias("refers_to"),
+        F.col("first.page").cast("string").alias("first_page"),
+        F.when(F.col("name.row") != F.col("first.row"), F.col("first.row")).alias("first_row"),
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +195,9 @@ def write_archives(
                 if out is None:
                     path, records, size = f"pages-{uuid.uuid4().hex}.warc.gz", 0, 0
                     out = store.open_output_stream(f"{root}/{path}")
-                name, address, payload, earlier = (c.as_py() for c in columns)
-                record = encode_record(name, address, payload, earlier, date)
+                name, row, address, payload, first_page, first_row = (c.as_py() for c in columns)
+                earlier = None if first_row is None else record_name(first_page, first_row)
+                record = encode_record(record_name(name, row), address, payload, earlier, date)
                 out.write(record)
                 records, size = records + 1, size + len(record)
                 if size >= archive_bytes:
@@ -214,10 +231,6 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     not returned.
     """
 
-    def name(value: str | None) -> str | None:
-        value = (value or "").strip("<>")
-        return unquote(value.removeprefix(ID_PREFIX)) if value.startswith(ID_PREFIX) else None
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
@@ -229,10 +242,10 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                         revisit = head["warc-type"] == "revisit"
                         rows.append(
                             {
-                                "page": name(head.get("warc-record-id")),
+                                "page": page_of(head.get("warc-record-id")),
                                 "uri": head.get("warc-target-uri"),
                                 "record_type": head["warc-type"],
-                                "refers_to": name(head.get("warc-refers-to")),
+                                "refers_to": page_of(head.get("warc-refers-to")),
                                 "payload_bytes": int(record.http["content-length"]),
                                 "payload_digest": head["warc-payload-digest"].removeprefix("sha1:"),
                                 "payload": record.payload if payloads and not revisit else None,

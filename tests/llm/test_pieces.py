@@ -62,4 +62,7 @@ def test_documents_come_back_from_their_ids(spark, documents):
     for r in out:
         assert r.pieces.ids == library.encode(r.text or "")
         assert r.decoded == (library.decode(r.pieces.ids) if r.pieces.ids else "")
+    again = encode_texts(docs, model, keep=["doc_id"], decoded=True)
+    assert again.columns == ["doc_id", "pieces"]
+    assert sorted(r.pieces.decoded for r in again.collect()) == sorted(r.decoded for r in out)
     assert encode_texts(documents([]), model).count() == 0
