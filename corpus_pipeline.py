@@ -15,18 +15,23 @@ from pricepaths.plans.workspace import materialise, new_run_dir
 from pricepaths.sources.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The texts, each with its whole row in one struct, so that no column can clash with an operator's results."""
+    return docs.select(F.struct(*docs.columns).alias("document"), "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without any language; name the language where the source gave none.
 
     Texts that are null or have no letter go.  If no document names a
     language, there is nothing to learn from and every text with letters stays.
     """
-    columns = docs.columns
     model = language.fit_languages(docs)
     if model is None:
         return docs.where(language.has_letters("text"))
-    found = language.identify_languages(docs, model).where(F.col("language.lang") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "language.lang")).select(*columns)
+    found = language.identify_languages(packed(docs), model).where(F.col("language.lang") != language.UNKNOWN)
+    named = F.col("document").withField("lang", F.coalesce("document.lang", "language.lang"))
+    return found.select(named.alias("document")).select("document.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +41,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
-    columns = docs.columns
-    found = decontamination.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.col("hits.n_hit") == 0).select(*columns)
+    found = decontamination.benchmark_hits(packed(docs), read_table(spark, sf_dir, "benchmark"))
+    return found.where(F.col("hits.n_hit") == 0).select("document.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents of every source as often as its share of the mix asks for."""
-    _, plan = mixing.mix_sources(docs)
-    return mixing.repeat_documents(docs, plan)
+    return mixing.mixed_documents(docs)
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
