@@ -6,14 +6,17 @@ the latest close and each later day compounds one factor, so ``T`` days hold
 ``T - 1`` steps.
 
 Layout for scale.  Legs are few and paths are many, so the grid is built in
-two steps: legs are expanded to paths, hash-repartitioned on the path key,
-and only then expanded to days.  The running product that compounds a path
-is a window on that same key, so it runs without another shuffle, and the
-work spreads over paths even when a job has a single symbol.
+three steps: legs are split into blocks of a bounded number of paths, the
+blocks are dealt out and expanded to paths, and the paths are hash-partitioned
+on their key and expanded to days.  No task ever unfolds a whole leg, and the
+number of partitions follows the number of rows.  The running product that
+compounds a path is a window on the path key, so it runs without another
+shuffle, and the work spreads over paths even when a job has a single symbol.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,8 +28,17 @@ from pricepaths.functions.normal import with_normal_quantile
 LEG_KEYS = ("job_id", "position")
 
 
-def _grid_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+#: Paths that one task unfolds from a leg at a time.
+BLOCK_PATHS = 10_000
+#: Rows of a grid partition, some 200 MB with their leg's columns.
+PARTITION_ROWS = 2_000_000
+
+
+def grid_partitions(legs: DataFrame, paths: Column | str = "paths") -> int:
+    """Partitions for the ``paths x days`` rows of all ``legs``, at least one for every task slot."""
+    rows = legs.agg(F.sum(F.col("days").cast("double") * (F.col(paths) if isinstance(paths, str) else paths))).first()[0]
+    least = int(legs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, math.ceil((rows or 0) / PARTITION_ROWS))
 
 
 def scenario_draws(
@@ -42,12 +54,21 @@ def scenario_draws(
     arguments and seed, independent otherwise.  With ``path_col`` only that
     one path of each leg is generated (its draws are the same as in the full
     grid), which is all a backtest of one picked path needs.
+
+    The size of the grid is added up first, so ``legs`` should be a table that
+    is cheap to read twice.
     """
     if path_col is None:
-        per_path = legs.withColumn("path_id", F.explode(F.sequence(F.lit(1), F.col("paths"))))
+        partitions = grid_partitions(legs)
+        last = F.least(F.col("_first") + (BLOCK_PATHS - 1), F.col("paths"))
+        firsts = F.when(F.col("paths") >= 1, F.sequence(F.lit(1), F.col("paths"), F.lit(BLOCK_PATHS)))
+        blocks = legs.withColumn("_first", F.explode(firsts))
+        blocks = blocks.repartition(partitions, *keys, "_first")
+        per_path = blocks.withColumn("path_id", F.explode(F.sequence(F.col("_first"), last))).drop("_first")
     else:
+        partitions = grid_partitions(legs, F.lit(1))
         per_path = legs.withColumn("path_id", F.col(path_col).cast("int"))
-    per_path = per_path.repartition(_grid_partitions(legs), *keys, "path_id")
+    per_path = per_path.repartition(partitions, *keys, "path_id")
     grid = per_path.withColumn("day", F.explode(F.sequence(F.lit(1), F.col("days"))))
     return grid.withColumn("u", hash_uniform("seed_tag", "symbol", "path_id", "day"))
 

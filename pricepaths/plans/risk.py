@@ -27,6 +27,7 @@ def portfolio_loss_risk(spark: SparkSession, tables: str) -> DataFrame:
     p = plan_jobs(read_table(spark, tables, "quote_lines"), read_table(spark, tables, "sim_jobs"))
     priced = F.min("last_close").over(Window.partitionBy("job_id")) > 0
     legs = p.valid_legs.where("days > 1").withColumn("priced", priced).where("priced").drop("priced")
+    legs = materialise(legs, f"{new_run_dir(spark, 'loss_risk')}/legs")
     summary = risk.loss_summary(risk.path_losses(simulate(legs)))
     return summary.select("job_id", "funds", F.col("n").cast("int").alias("paths"), "mean_loss", "loss_95", "tail_loss")
 

@@ -65,6 +65,11 @@ def _plan(spark: SparkSession, tables: str) -> JobPlan:
     return plan_jobs(read_table(spark, tables, "quote_lines"), read_table(spark, tables, "sim_jobs"))
 
 
+def written_legs(spark: SparkSession, tables: str) -> DataFrame:
+    """The valid legs of a warehouse folder as a small table, so that simulations can size their grid first."""
+    return materialise(_plan(spark, tables).valid_legs, f"{new_run_dir(spark, 'legs')}/legs")
+
+
 def plan_on_written_history(spark: SparkSession, tables: str) -> JobPlan:
     """The job plan of a warehouse folder, with the jobs' own history and legs written once.
 
@@ -137,65 +142,64 @@ def job_model_params(spark: SparkSession, tables: str) -> DataFrame:
 
 def scenario_draws(spark: SparkSession, tables: str) -> DataFrame:
     """The uniform draw behind every simulated day of every path of every valid leg."""
-    draws = sc.scenario_draws(_plan(spark, tables).valid_legs)
+    draws = sc.scenario_draws(written_legs(spark, tables))
     return draws.select(*LEG, "symbol", "path_id", "day", "u")
 
 
 def growth_factors(spark: SparkSession, tables: str) -> DataFrame:
     """Each draw turned into a daily growth factor of the leg's log-normal model."""
-    draws = sc.scenario_draws(_plan(spark, tables).valid_legs)
+    draws = sc.scenario_draws(written_legs(spark, tables))
     return sc.growth_factors(draws).select(*LEG, "symbol", "path_id", "day", "u", "factor")
 
 
 def growth_factors_custom(spark: SparkSession, tables: str) -> DataFrame:
     """Growth factors with heavier-tailed (unit-variance Laplace) shocks."""
-    draws = sc.scenario_draws(_plan(spark, tables).valid_legs)
+    draws = sc.scenario_draws(written_legs(spark, tables))
     factors = sc.growth_factors(draws, quantile=sc.laplace_quantile)
     return factors.select(*LEG, "symbol", "path_id", "day", "u", "factor")
 
 
 def price_paths(spark: SparkSession, tables: str) -> DataFrame:
     """Growth factors compounded into price paths that start at the latest close."""
-    paths = simulate(_plan(spark, tables).valid_legs)
+    paths = simulate(written_legs(spark, tables))
     return paths.select(*LEG, "symbol", "path_id", "day", "factor", "price")
 
 
 def factor_arrays(spark: SparkSession, tables: str) -> DataFrame:
     """Each simulated day's growth factors of all paths as one array in path order."""
-    factors = sc.growth_factors(sc.scenario_draws(_plan(spark, tables).valid_legs))
+    factors = sc.growth_factors(sc.scenario_draws(written_legs(spark, tables)))
     return rs.paths_to_arrays(factors, "factor", name="factors")
 
 
 def paths_to_arrays(spark: SparkSession, tables: str) -> DataFrame:
     """Each simulated day's prices of all paths as one array in path order."""
-    return rs.paths_to_arrays(simulate(_plan(spark, tables).valid_legs), "price", name="prices")
+    return rs.paths_to_arrays(simulate(written_legs(spark, tables)), "price", name="prices")
 
 
 def paths_to_wide(spark: SparkSession, tables: str) -> DataFrame:
     """Prices in columns ``c_1 .. c_10`` for the jobs with ten paths."""
-    legs = _plan(spark, tables).valid_legs.where(F.col("paths") == 10)
+    legs = written_legs(spark, tables).where(F.col("paths") == 10)
     return rs.paths_to_wide(rs.paths_to_arrays(simulate(legs), "price", name="prices"), 10)
 
 
 def path_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per path: count, mean, deviation, extremes and percentiles of its prices."""
-    return sm.path_summary(simulate(_plan(spark, tables).valid_legs))
+    return sm.path_summary(simulate(written_legs(spark, tables)))
 
 
 def path_fan(spark: SparkSession, tables: str) -> DataFrame:
     """Per leg and day, the spread of simulated prices across all paths."""
-    return sm.path_fan(simulate(_plan(spark, tables).valid_legs))
+    return sm.path_fan(simulate(written_legs(spark, tables)))
 
 
 def path_drawdown(spark: SparkSession, tables: str) -> DataFrame:
     """Per simulated path, its worst peak-to-trough fall and when it bottoms."""
-    return sm.path_drawdown(simulate(_plan(spark, tables).valid_legs))
+    return sm.path_drawdown(simulate(written_legs(spark, tables)))
 
 
 def scenario_outlook(spark: SparkSession, tables: str) -> DataFrame:
     """Worst / average / best case per leg, written as the outlook table."""
-    legs = _plan(spark, tables).valid_legs
-    outlook = outlook_of(legs)
+    outlook = outlook_of(written_legs(spark, tables))
     run = new_run_dir(spark, "outlook")
     write_results(outlook, f"{run}/outlook")
     return spark.read.parquet(f"{run}/outlook")
@@ -206,32 +210,32 @@ def scenario_outlook(spark: SparkSession, tables: str) -> DataFrame:
 
 def sample_paths(spark: SparkSession, tables: str) -> DataFrame:
     """The one picked path of every leg, the track the strategy trades."""
-    picked = simulate_picked(_plan(spark, tables).valid_legs)
+    picked = simulate_picked(written_legs(spark, tables))
     return picked.select(*LEG, "symbol", "day", "path_id", "price")
 
 
 def path_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Change and fractional change along each picked path, 0 on day 1."""
-    changes = bt.path_changes(simulate_picked(_plan(spark, tables).valid_legs))
+    changes = bt.path_changes(simulate_picked(written_legs(spark, tables)))
     return changes.select(*LEG, "symbol", "day", "price", "change", "pct_change")
 
 
 def momentum_signal(spark: SparkSession, tables: str) -> DataFrame:
     """The momentum signal recurrence along each picked path."""
-    changes = bt.path_changes(simulate_picked(_plan(spark, tables).valid_legs))
+    changes = bt.path_changes(simulate_picked(written_legs(spark, tables)))
     return bt.momentum_signal(changes).select(*LEG, "symbol", "day", "price", "pct_change", "signal")
 
 
 def momentum_signal_mean(spark: SparkSession, tables: str) -> DataFrame:
     """The running-mean variant of the momentum signal."""
-    changes = bt.path_changes(simulate_picked(_plan(spark, tables).valid_legs))
+    changes = bt.path_changes(simulate_picked(written_legs(spark, tables)))
     signals = bt.momentum_signal(changes, mode="mean")
     return signals.select(*LEG, "symbol", "day", "price", "pct_change", "signal")
 
 
 def trade_outlook(spark: SparkSession, tables: str) -> DataFrame:
     """BUY or SELL for every observation from the sign of its signal."""
-    return signals_of(_plan(spark, tables).valid_legs).select(
+    return signals_of(written_legs(spark, tables)).select(
         *LEG, "symbol", "day", "signal", "outlook"
     )
 
@@ -245,7 +249,7 @@ def trade_sequence(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, tables: str) -> DataFrame:
-    return bt.backtest_ledger(signals_of(_plan(spark, tables).valid_legs))
+    return bt.backtest_ledger(signals_of(written_legs(spark, tables)))
 
 
 def backtest_ledger(spark: SparkSession, tables: str) -> DataFrame:
