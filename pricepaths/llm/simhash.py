@@ -23,8 +23,6 @@ from pricepaths.llm.components import connected_components
 from pricepaths.llm.texts import per_batch, utf8
 from pricepaths.plans.workspace import materialise, new_run_dir
 
-ALL_BITS = np.uint64(0xFFFFFFFFFFFFFFFF)
-
 
 def fingerprint(text: bytes | None, shingle: int = 3, seed: int = 42) -> int:
     """The 64-bit SimHash of a UTF-8 text, as a signed number.
@@ -81,11 +79,10 @@ class GrayIndex:
     share and that no node above it has stored yet.
     """
 
-    def __init__(self, bits: np.ndarray, fan: int = 8):
-        self.bits = bits[np.argsort(_gray_rank(bits), kind="stable")]
-        self.fan = fan
-        ones, any_ones = self.bits, self.bits
-        values, shared = [self.bits], [np.full(len(bits), ALL_BITS)]
+    def __init__(self, ones: np.ndarray, any_ones: np.ndarray, fan: int = 8):
+        """Leaves in Gray order: the bits that are set in all, and in any, of a leaf's fingerprints."""
+        self.bits, self.fan = ones, fan
+        values, shared = [ones], [~(ones ^ any_ones)]
         while len(ones) > 1:
             starts = np.arange(0, len(ones), fan)
             ones = np.bitwise_and.reduceat(ones, starts)
@@ -97,6 +94,12 @@ class GrayIndex:
             shared[level] = shared[level] & ~above
         self.values, self.shared = values, shared
 
+    @classmethod
+    def of(cls, bits: np.ndarray) -> GrayIndex:
+        """An index whose leaves are single fingerprints."""
+        bits = bits[np.argsort(_gray_rank(bits), kind="stable")]
+        return cls(bits, bits)
+
     def within(self, queries: np.ndarray, distance: int, step: int = 1 << 14) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs (query number, place in ``bits``) at most ``distance`` bits apart, in parts."""
         todo = [(len(self.values) - 1, np.arange(a, min(a + step, len(queries))), None, None) for a in range(0, len(queries), step)]
@@ -137,52 +140,90 @@ def _spanning(first: np.ndarray, second: np.ndarray, label: np.ndarray) -> None:
             label[:] = shorter
 
 
-def fingerprint_links(distinct: DataFrame, distance: int = 2, groups: int = 1024) -> DataFrame:
-    """Links that connect all fingerprints within ``distance`` bits of each other.
+def _comes_to(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether the fingerprints of one range are looked up in another one: of two ranges, just one visits the other."""
+    return (own == other) | ((own < other) ^ ((own ^ other) & 1).astype(bool))
+
+
+def search_groups(distinct: DataFrame, distance: int, range_size: int = 8000, most_visitors: int = 250_000) -> DataFrame:
+    """The parts of the index that fingerprints are searched in: ``range``, ``part``, ``bits`` and ``member``.
 
     ``distinct`` has one column of different fingerprints.  The Gray order is
-    cut into ``groups`` ranges of about equal size, whose shared bits form the
-    top of the index (``groups`` rows, sent to every task).  A fingerprint is
-    looked up in each range, up to its own, whose shared bits it nearly has.
-    Every range returns only as many links as it takes to connect what it
-    found connected, so dense groups do not multiply.
+    cut into ranges of about ``range_size``, whose shared bits form the top of
+    the index (one row a range, sent to every task).  A fingerprint is looked
+    up in its own range and in those whose shared bits it nearly has, where
+    only one of two ranges visits the other.  The visitors of a range are
+    spread over as many groups as it takes to have at most about
+    ``most_visitors`` in each, so that groups do not grow with the corpus.
     """
     spark = distinct.sparkSession
     (name,) = distinct.columns
     ranked = distinct.select(F.col(name).alias("bits"), gray_rank(F.col(name)).alias("rank"))
-    cuts = ranked.agg(F.percentile_approx("rank", [i / groups for i in range(1, groups)], 10000)).first()[0]
-    cuts = np.unique(np.array(cuts or [], dtype=np.int64))
+    ranges = max(1, -(-distinct.count() // range_size))
+    cuts = ranked.agg(F.percentile_approx("rank", [i / ranges for i in range(1, ranges)] or [0.5], max(10_000, 20 * ranges))).first()[0]
+    cuts = np.unique(np.array((cuts or []) if ranges > 1 else [], dtype=np.int64))
+    shared_cuts = spark.sparkContext.broadcast(cuts)
 
     def place(ranks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rank in ranks:
-            yield pa.array(np.searchsorted(cuts, rank.to_numpy(), side="right").astype(np.int32))
+            yield pa.array(np.searchsorted(shared_cuts.value, rank.to_numpy(), side="right").astype(np.int32))
 
     home = F.arrow_udf(place, T.IntegerType())
-    placed = materialise(
-        ranked.select("bits", home("rank").alias("home")), new_run_dir(spark, "simhash")
-    )
+    placed = materialise(ranked.select("bits", home("rank").alias("home")), new_run_dir(spark, "simhash"))
     top = placed.groupBy("home").agg(F.bit_and("bits"), F.bit_or("bits")).orderBy("home").collect()
     homes = np.array([r[0] for r in top], dtype=np.int32)
-    ones = np.array([r[1] for r in top], dtype=np.int64).view(np.uint64)
-    shared = ~(ones ^ np.array([r[2] for r in top], dtype=np.int64).view(np.uint64))
+    ones, any_ones = (np.array([r[i] for r in top], dtype=np.int64).view(np.uint64) for i in (1, 2))
+    tables = spark.sparkContext.broadcast((homes, ones, any_ones))
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Ranges by number, the fingerprints that come to them, and whether they live there."""
+        homes, *patterns = tables.value
+        index = GrayIndex(*patterns)
         for batch in batches:
-            for part in range(0, batch.num_rows, 2048):
-                rows = batch.slice(part, 2048)
-                bits = rows.column(0).to_numpy().view(np.uint64)
-                own = rows.column(1).to_numpy()
-                apart = np.bitwise_count((bits[:, None] ^ ones) & shared)
-                row, group = np.nonzero((apart <= distance) & (homes <= own[:, None]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(homes[group]), pa.array(bits[row].view(np.int64)), pa.array(homes[group] == own[row])],
-                    ["range", "bits", "member"],
-                )
+            bits = batch.column(0).to_numpy().view(np.uint64)
+            own = np.searchsorted(homes, batch.column(1).to_numpy())
+            for row, other in index.within(bits, distance, step=2048):
+                some = _comes_to(own[row], other)
+                yield other[some], bits[row[some]], (other == own[row])[some]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(tables.value[0]), np.int64)
+        for other, _, _ in visits(batches):
+            total += np.bincount(other, minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["range", "visitors"])
+
+    visitors = placed.mapInArrow(count, "range long, visitors long").groupBy("range").agg(F.sum("visitors").alias("visitors"))
+    parts = np.ones(len(homes), np.int64)
+    for row in visitors.where(F.col("visitors") > most_visitors).toLocalIterator():
+        parts[row["range"]] = -(-row["visitors"] // most_visitors)
+    shared_parts = spark.sparkContext.broadcast(parts)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = shared_parts.value
+        for other, bits, member in visits(batches):
+            # Members go to all groups of their range, every visitor to one.
+            times = np.where(member, parts[other], 1)
+            part = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            other, bits, member = np.repeat(other, times), np.repeat(bits, times), np.repeat(member, times)
+            part = np.where(member, part, (bits % parts[other].astype(np.uint64)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(other), pa.array(part), pa.array(bits.view(np.int64)), pa.array(member)], ["range", "part", "bits", "member"]
+            )
+
+    return placed.mapInArrow(route, "range long, part long, bits long, member boolean")
+
+
+def fingerprint_links(distinct: DataFrame, distance: int = 2, **settings) -> DataFrame:
+    """Links that connect all fingerprints within ``distance`` bits of each other.
+
+    Every group of :func:`search_groups` returns only as many links as it
+    takes to connect what it found connected, so dense groups do not multiply.
+    """
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         bits = np.ascontiguousarray(group["bits"].to_numpy()).view(np.uint64)
         member = group["member"].to_numpy()
-        index = GrayIndex(bits[member])
+        index = GrayIndex.of(bits[member])
         # Members first, so that their places in the index are their numbers.
         everyone = np.concatenate([index.bits, bits[~member]])
         label = np.arange(len(everyone))
@@ -192,8 +233,8 @@ def fingerprint_links(distinct: DataFrame, distance: int = 2, groups: int = 1024
         signed = everyone.view(np.int64)
         return pd.DataFrame({"a": signed[linked], "b": signed[label[linked]]})
 
-    routed = placed.mapInArrow(route, "range int, bits long, member boolean")
-    return routed.groupBy("range").applyInPandas(search, "a long, b long")
+    groups = search_groups(distinct, distance, **settings)
+    return groups.groupBy("range", "part").applyInPandas(search, "a long, b long")
 
 
 def simhash_groups(

@@ -1,10 +1,12 @@
 import random
 
 import numpy as np
+import pandas as pd
 import xxhash
+from pyspark.sql import functions as F
 
 from pricepaths.llm.components import connected_components
-from pricepaths.llm.simhash import GrayIndex, fingerprint, fingerprint_links, keep_one_of_each, simhash_groups
+from pricepaths.llm.simhash import GrayIndex, fingerprint, fingerprint_links, keep_one_of_each, search_groups, simhash_groups
 
 
 def voted(text, shingle=3):
@@ -41,7 +43,7 @@ def test_index_finds_every_close_pair():
     centres = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
     flips = np.uint64(1) << rng.integers(0, 64, (40, 30, 3)).astype(np.uint64)
     bits = np.unique(np.concatenate([centres, (centres[:, None] ^ np.bitwise_xor.reduce(flips, axis=2)).ravel()]))
-    index = GrayIndex(bits)
+    index = GrayIndex.of(bits)
     for distance in (0, 2, 3):
         found = {(int(q), int(p)) for qs, ps in index.within(index.bits, distance, step=64) for q, p in zip(qs, ps)}
         close = np.bitwise_count(index.bits[:, None] ^ index.bits) <= distance
@@ -55,9 +57,21 @@ def test_links_connect_what_is_close(spark):
         bits.add(rng.choice(sorted(bits)) ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) * rng.randrange(2))
     signed = lambda b: b - (1 << 64) if b >> 63 else b
     table = spark.createDataFrame([(signed(b),) for b in bits], "fingerprint long")
-    found = {r.node: r.component for r in connected_components(fingerprint_links(table, 2, groups=16)).collect()}
     want = reachable({signed(b) for b in bits}, lambda a, b: ((a ^ b) % (1 << 64)).bit_count() <= 2)
-    assert {n: found.get(n, n) for n in want} == want
+    for settings in ({}, {"range_size": 25}, {"range_size": 40, "most_visitors": 30}):
+        found = {r.node: r.component for r in connected_components(fingerprint_links(table, 2, **settings)).collect()}
+        assert {n: found.get(n, n) for n in want} == want
+
+
+def test_largest_group_does_not_grow_with_the_fingerprints(spark):
+    rng = np.random.default_rng(9)
+    largest = []
+    for size in (20_000, 200_000):
+        bits = np.unique(rng.integers(-(1 << 63), 1 << 63, size, dtype=np.int64))
+        table = spark.createDataFrame(pd.DataFrame({"fingerprint": bits}))
+        groups = search_groups(table, 2, range_size=500, most_visitors=2000)
+        largest.append(groups.groupBy("range", "part").count().agg(F.max("count")).first()[0])
+    assert largest[1] < 1.5 * largest[0]
 
 
 def test_groups_are_named_by_their_smallest_id(documents):
