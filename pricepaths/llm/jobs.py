@@ -58,12 +58,14 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    labels = read_table(spark, tables, "labels")
     learn = docs.where(~held_out("doc_id"))
-    model = toxicity.fit_toxicity(learn, read_table(spark, tables, "labels"), language.fit_languages(learn))
-    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
-    return scored.select("doc_id", held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int")
-    )
+    model = toxicity.fit_toxicity(learn, labels, language.fit_languages(learn))
+    judged = toxicity.judge_toxicity(docs.select("doc_id", "text"), model).select("doc_id", "judged")
+    judged = materialise(judged, new_run_dir(spark, "toxicity"))
+    model = toxicity.calibrate(model, judged.where(~held_out("doc_id")), labels)
+    scored = judged.select("doc_id", held_out("doc_id").alias("held_out"), toxicity.calibrated(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 Words are hashed to embeddings.  Filters of one, two and three words slide
 over the whole text, each keeps its strongest response, and a logistic layer
-weighs the responses.  Thresholds are calibrated for every language.
+weighs the responses.  Thresholds are calibrated for every language, from the
+scores of all labelled documents that the classifier has not learned from.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +43,11 @@ def word_numbers(text: bytes | None) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Embeddings, filters and output layer, with the thresholds by language."""
+    """Embeddings, filters and output layer, with the thresholds by language.
+
+    ``learned`` says which labelled documents it has seen: those of each class
+    whose key hashes to at most this number.
+    """
 
     embeddings: np.ndarray
     filters: list[np.ndarray]
@@ -51,6 +56,7 @@ class ToxicityModel:
     bias: float
     thresholds: dict[str, float] = field(default_factory=dict)
     languages: LanguageModel | None = None
+    learned: dict[int, int] = field(default_factory=dict)
 
     def tables(self) -> np.ndarray:
         """Every word's response to every place of every filter, so that scoring only looks up and adds."""
@@ -75,31 +81,20 @@ class ToxicityModel:
         hidden = np.maximum(np.concatenate(pooled, axis=1) + self.offsets, 0.0)
         return 1 / (1 + np.exp(-np.clip(hidden @ self.weights + self.bias, -30, 30)))
 
-    def scores(self, texts: list[bytes | None], tables: np.ndarray) -> Iterable[tuple]:
-        """Probabilities moved so that each language's threshold lies at one half."""
+    def judge(self, texts: list[bytes | None], tables: np.ndarray) -> Iterable[tuple[float, str | None]]:
+        """Every text's chance of being toxic, before calibration, and its main language."""
         chance = self.probabilities([word_numbers(t) for t in texts], tables)
-        if self.languages is None:
-            langs = [None] * len(texts)
-        else:
-            langs = [m[0] for m in self.languages.mixtures(texts)]
-        for p, lang in zip(chance.tolist(), langs):
-            limit = self.thresholds.get(lang, 0.5)
-            yield (p / limit / 2 if p < limit else 0.5 + (p - limit) / (1 - limit) / 2,)
+        langs = [None] * len(texts) if self.languages is None else [m[0] for m in self.languages.mixtures(texts)]
+        return zip(chance.tolist(), langs)
 
 
 def train(
     texts: list[np.ndarray],
     labels: np.ndarray,
-    langs: list[str | None],
     epochs: int = 8,
     seed: int = 0,
-    stands_for: tuple[float, float] = (1.0, 1.0),
 ) -> ToxicityModel:
-    """Fit the classifier; a fifth of the texts only chooses the epoch and the thresholds.
-
-    ``stands_for`` tells how many texts of the corpus each clean and each
-    toxic text represents, so that the thresholds suit the corpus and not a
-    sample with more toxic texts.
+    """Fit the classifier; a fifth of the texts only chooses the epoch.
 
     The first embedding dimension starts as the smoothed log odds of the word
     among toxic texts, the others at random.
@@ -135,11 +130,9 @@ def train(
             best = loss
             kept = ToxicityModel(
                 model.embeddings.copy(), [f.copy() for f in model.filters], model.offsets.copy(), model.weights.copy(), model.bias
-            ), chance
-    model, chance = kept
-    model.embeddings = model.embeddings.astype(np.float32)
-    model.thresholds = _thresholds(chance, labels[check], [langs[i] for i in check], stands_for)
-    return model
+            )
+    kept.embeddings = kept.embeddings.astype(np.float32)
+    return kept
 
 
 def _step(model: ToxicityModel, text: np.ndarray, label: int, weight: float, rate: float) -> None:
@@ -169,26 +162,9 @@ def _step(model: ToxicityModel, text: np.ndarray, label: int, weight: float, rat
     model.embeddings[PAD] = 0.0
 
 
-def _thresholds(
-    chance: np.ndarray, labels: np.ndarray, langs: list[str | None], stands_for: tuple[float, float], least: int = 20
-) -> dict[str, float]:
-    """For every language, the threshold with the best F1 on texts not learned from.
-
-    Of equally good thresholds the middle one is taken.  A language with
-    fewer than ``least`` texts of either kind keeps one half.
-    """
-    out = {}
-    for lang in sorted({x for x in langs if x is not None}):
-        mine = np.array([x == lang for x in langs])
-        p, y = chance[mine], labels[mine]
-        if min(y.sum(), len(y) - y.sum()) < least:
-            continue
-        steps = np.linspace(0.02, 0.98, 97)
-        hits = stands_for[1] * np.array([((p >= s) & (y == 1)).sum() for s in steps])
-        wrong = stands_for[0] * np.array([((p >= s) & (y == 0)).sum() for s in steps])
-        value = 2 * hits / (hits + wrong + stands_for[1] * y.sum())
-        out[lang] = float(np.median(steps[value == value.max()]))
-    return out
+def _place(key: Column | str, seed: int) -> Column:
+    """Where a document stands in line to be learned from; a fifth of all, with null, never is."""
+    return F.when(F.pmod(F.xxhash64(key, F.lit(seed + 1)), F.lit(5)) != 0, F.xxhash64(key, F.lit(seed)))
 
 
 def fit_toxicity(
@@ -197,59 +173,122 @@ def fit_toxicity(
     languages: LanguageModel | None = None,
     key: str = "doc_id",
     text: str = "text",
-    lang: str = "lang",
     toxic: str = "toxic",
     sample: int = 3000,
     seed: int = 0,
 ) -> ToxicityModel | None:
     """Train on at most ``sample`` labelled documents of each class, chosen by a hash of their key.
 
+    At least a fifth of the labelled documents is left for :func:`calibrate`.
     Returns null when either class is missing.  Labels other than 0 and 1 are
     ignored, and so are documents without text.
     """
     known = labels.where(F.col(toxic).isin(0, 1)).select(F.col(key).alias("key"), F.col(toxic).alias("toxic"))
-    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(lang).alias("lang"), utf8(text).alias("text"))
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), utf8(text).alias("text"))
     # Ids are chosen before any text is read.
-    usable = known.join(docs.select(F.col(key).alias("key")), "key", "left_semi")
-    total = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    usable = known.join(docs.select(F.col(key).alias("key")), "key", "left_semi").withColumn("place", _place("key", seed))
     chosen = None
     for value in (0, 1):
-        part = usable.where(F.col("toxic") == value).orderBy(F.xxhash64("key", F.lit(seed)), "key").limit(sample)
+        part = usable.where((F.col("toxic") == value) & F.col("place").isNotNull()).orderBy("place", "key").limit(sample)
         chosen = part if chosen is None else chosen.unionByName(part)
     numbers = per_batch(
         lambda: lambda found: [(word_numbers(t).astype(np.int32).tobytes(),) for t in found],
         T.StructType([T.StructField("words", T.BinaryType())]),
     )
     # At most twice ``sample`` keys: small enough to send to every task.
-    rows = texts.join(F.broadcast(chosen), "key").select("key", "toxic", "lang", numbers("text").alias("n"))
-    rows = sorted(rows.select("key", "toxic", "lang", "n.words").collect(), key=lambda r: (r.key, bytes(r.words)))
+    rows = texts.join(F.broadcast(chosen), "key").select("key", "toxic", "place", numbers("text").alias("n"))
+    rows = sorted(rows.select("key", "toxic", "place", "n.words").collect(), key=lambda r: (r.key, bytes(r.words)))
     kinds = np.array([r.toxic for r in rows], dtype=np.int64)
     if len(set(kinds.tolist())) < 2:
         return None
-    model = train(
-        [np.frombuffer(r.words, dtype=np.int32).astype(np.int64) for r in rows],
-        kinds,
-        [r.lang for r in rows],
-        seed=seed,
-        stands_for=tuple(max(1.0, total[value] / sample) for value in (0, 1)),
-    )
-    model.languages = languages if model.thresholds else None
-    return model
+    model = train([np.frombuffer(r.words, dtype=np.int32).astype(np.int64) for r in rows], kinds, seed=seed)
+    learned = {value: max(r.place for r in rows if r.toxic == value) for value in (0, 1)}
+    return replace(model, languages=languages, learned=learned)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1; from one half on a text counts as toxic.
+def judge_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
+    """``docs`` with a struct column ``judged``: ``chance`` of being toxic, not calibrated, and main ``lang``.
 
-    Null and wordless texts are scored as a text of one unknown word.  Without
-    a model every score is 0.  An existing column ``toxicity`` is replaced.
+    Null and wordless texts are judged as a text of one unknown word.  Without
+    a model every chance is 0.  An existing column ``judged`` is replaced.
     """
+    schema = T.StructType([T.StructField("chance", T.DoubleType()), T.StructField("lang", T.StringType())])
     if model is None:
-        return docs.withColumn("toxicity", F.lit(0.0))
+        return docs.withColumn("judged", F.struct(F.lit(0.0).alias("chance"), F.lit(None).cast("string").alias("lang")))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
         tables = shared.value.tables()
-        return lambda texts: shared.value.scores(texts, tables)
+        return lambda texts: shared.value.judge(texts, tables)
+
+    return docs.withColumn("judged", per_batch(make, schema, chunk_bytes=1 << 20)(utf8(text)))
+
+
+def calibrate(
+    model: ToxicityModel | None,
+    judged: DataFrame,
+    labels: DataFrame,
+    key: str = "doc_id",
+    toxic: str = "toxic",
+    seed: int = 0,
+    prior: float = 10.0,
+) -> ToxicityModel | None:
+    """``model`` with the threshold of every language that gives the best F1.
+
+    All labelled documents in ``judged`` that the model has not learned from
+    are counted by language, label and score.  To each language's counts
+    those of all languages are added, scaled to ``prior`` toxic documents, so
+    that a rare language starts from the common threshold and leaves it as
+    its own documents add up.  Of equally good thresholds the middle one is
+    taken.  ``seed`` must be that of the fit.
+    """
+    if model is None:
+        return None
+    known = labels.where(F.col(toxic).isin(0, 1)).select(F.col(key).alias("key"), F.col(toxic).alias("toxic"))
+    limit = F.when(F.col("toxic") == 1, F.lit(model.learned[1])).otherwise(F.lit(model.learned[0]))
+    step = F.least(F.floor(F.col("judged.chance") * 100), F.lit(99)).cast("int")
+    counts = (
+        judged.select(F.col(key).alias("key"), F.coalesce("judged.lang", F.lit("")).alias("lang"), step.alias("step"))
+        .join(known, "key")
+        .withColumn("seen", F.coalesce(_place("key", seed) <= limit, F.lit(False)))
+        .groupBy("lang", "toxic", "step", "seen")
+        .count()
+        .collect()
+    )
+    fresh = {r.lang: np.zeros((2, 100)) for r in counts if not r.seen}
+    for r in counts:
+        if not r.seen:
+            fresh[r.lang][r.toxic, r.step] += r["count"]
+    if not fresh:
+        return model
+    # Fresh documents stand for all labelled ones of their class.
+    every = np.array([sum(r["count"] for r in counts if r.toxic == value) for value in (0, 1)])
+    stands_for = every / np.maximum(sum(f.sum(axis=1) for f in fresh.values()), 1)
+    # From here on, how many documents have at least each score.
+    above = {lang: (f * stands_for[:, None])[:, ::-1].cumsum(axis=1)[:, ::-1] for lang, f in fresh.items()}
+    common = sum(above.values())
+    if not common[1, 0]:
+        return model
+    thresholds = {}
+    for lang, own in above.items():
+        clean, hits = own + common * prior * stands_for[1] / common[1, 0]
+        quality = (2 * hits / (hits + clean + hits[0]))[2:99]
+        thresholds[lang] = float(np.median(np.flatnonzero(quality == quality.max())) + 2) / 100
+    return replace(model, thresholds=thresholds)
 
-    schema = T.StructType([T.StructField("score", T.DoubleType())])
-    return docs.withColumn("toxicity", per_batch(make, schema, chunk_bytes=1 << 20)(utf8(text))["score"])
+
+def calibrated(model: ToxicityModel | None, judged: str = "judged") -> Column:
+    """The chance moved so that its language's threshold lies at one half."""
+    chance, limit = F.col(f"{judged}.chance"), F.lit(0.5)
+    for lang, threshold in (model.thresholds if model else {}).items():
+        limit = F.when(F.coalesce(f"{judged}.lang", F.lit("")) == lang, F.lit(threshold)).otherwise(limit)
+    return F.when(chance < limit, chance / limit / 2).otherwise(0.5 + (chance - limit) / (1 - limit) / 2)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
+    """``docs`` with a column ``toxicity`` from 0 to 1; from one half on a text counts as toxic.
+
+    Null and wordless texts, and a missing model, as in :func:`judge_toxicity`.
+    An existing column ``toxicity`` is replaced, and ``judged`` is dropped.
+    """
+    return judge_toxicity(docs, model, text).withColumn("toxicity", calibrated(model)).drop("judged")

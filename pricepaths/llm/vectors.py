@@ -169,13 +169,15 @@ def _centres(vectors: DataFrame, size: int, most: int) -> dict[str, np.ndarray]:
         return {}
     size = max(size, math.ceil(sum(counts.values()) / most))
     drawn = vectors.where(F.col("label").isin(list(counts))).where(unit_interval(7, F.col("vector")) < 1 / size)
-    found: dict[str, list[np.ndarray]] = {}
+    found: dict[str, np.ndarray] = {}
     for row in drawn.select("label", "vector").orderBy("label", "id").toLocalIterator():
-        centre = _unit(pd.Series([row.vector]))[0]
-        others = found.setdefault(row.label, [])
-        if all(centre @ other < 0.8 for other in others):
-            others.append(centre)
-    return {label: np.stack(c) for label, c in found.items()}
+        centre = _unit(pd.Series([row.vector]))
+        others = found.get(row.label)
+        if others is None:
+            found[row.label] = centre
+        elif (others @ centre[0]).max() < 0.8:
+            found[row.label] = np.concatenate((others, centre))
+    return found
 
 
 def _reach(need: np.ndarray, weight: np.ndarray, covered: float) -> float:
@@ -249,6 +251,7 @@ def duplicate_vectors(
     least: float = 0.93,
     cluster_size: int = 4000,
     most_centres: int = 16384,
+    most_vectors: int = 16000,
 ) -> DataFrame:
     """``id``, ``n_links`` and ``component`` of every vector.
 
@@ -259,6 +262,10 @@ def duplicate_vectors(
     :func:`_margins`.  No link below ``least`` is returned; a few above may be
     missed, at most about one in ten, see :func:`recall`.
 
+    A cluster of more than ``most_vectors`` is searched in blocks.  Each block
+    has a graph of its own, and every two blocks are compared by one task, so
+    no group exceeds twice that size.
+
     A vector that is null, empty, zero or not finite, or without a label, has
     no links and is its own component.  Rows without an id belong to their
     component but never name it.
@@ -294,6 +301,11 @@ def duplicate_vectors(
         "label", "id", "vector", "copies", F.posexplode("clusters").alias("rank", "cluster")
     )
     dealt = materialise(dealt, f"{run}/clusters")
+    # A crowd of close vectors is one cluster, however large; it is dealt out in blocks that fit a task.
+    crowds = dealt.groupBy("label", "cluster").count().where(F.col("count") > most_vectors)
+    crowds = materialise(crowds.select("label", "cluster", F.ceil(F.col("count") / most_vectors).cast("int").alias("blocks")), f"{run}/crowds")
+    dealt = dealt.join(crowds, ["label", "cluster"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id", F.lit(17)), F.col("blocks")).cast("int"))
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id", ignore_index=True)
@@ -303,7 +315,7 @@ def duplicate_vectors(
         return pd.DataFrame({"id": ids, "near": [ids[row[row >= 0]] for row in graph.out]})
 
     lists = materialise(
-        dealt.groupBy("label", "cluster").applyInPandas(build, "id long, near array<long>"), f"{run}/lists"
+        dealt.groupBy("label", "cluster", "block").applyInPandas(build, "id long, near array<long>"), f"{run}/lists"
     )
     united = materialise(
         lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), f"{run}/graph"
@@ -327,10 +339,28 @@ def duplicate_vectors(
             {"id": ids, "links": np.where(home, links, 0).astype(np.int64), "to": ids[part]}
         )
 
-    found = materialise(
-        dealt.join(united, "id").groupBy("label", "cluster").applyInPandas(search, "id long, links long, to long"),
-        f"{run}/found",
-    )
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        """Links between two blocks of a crowd; most of its vectors are close, so all are compared."""
+        first = group["block"].to_numpy() == group["block"].min()
+        ids, exact, copies = group["id"].to_numpy(), _unit(group["vector"]), group["copies"].to_numpy()
+        links, part = np.zeros(len(ids)), np.arange(len(ids))
+        one, two = np.flatnonzero(first), np.flatnonzero(~first)
+        for start in range(0, len(one), 2048):
+            rows = one[start : start + 2048]
+            near = exact[rows] @ exact[two].T >= least
+            links[rows] += near @ copies[two]
+            links[two] += copies[rows] @ near
+            row, other = np.nonzero(near)
+            _spanning(rows[row], two[other], part)
+        home = group["rank"].to_numpy() == 0
+        return pd.DataFrame({"id": ids, "links": np.where(home, links, 0).astype(np.int64), "to": ids[part]})
+
+    inside = dealt.join(united, "id").groupBy("label", "cluster", "block").applyInPandas(search, "id long, links long, to long")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    pairs = dealt.where("blocks > 1").select("*", other).where("other != block")
+    pairs = pairs.groupBy("label", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    across = pairs.applyInPandas(compare, "id long, links long, to long")
+    found = materialise(inside.unionByName(across), f"{run}/found")
     parts = connected_components(found.where(F.col("id") != F.col("to")).select("id", "to"))
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = parts.select("component").distinct().join(nodes.select(F.col("id").alias("component"), F.col("name").alias("root")), "component")

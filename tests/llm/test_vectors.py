@@ -72,6 +72,17 @@ def test_recall_with_many_clusters(spark):
     assert recall(table, duplicate_vectors(table, cluster_size=100), queries=6000) >= 0.9
 
 
+def test_a_crowd_of_close_vectors_is_searched_in_blocks(spark):
+    crowd = near_copies(5, 1, 700, noise=0.05)
+    rows = [(i, v, 0) for i, v in enumerate(np.concatenate((crowd, near_copies(6, 50, 4))).tolist())]
+    rows += [(5000, rows[0][1], 0)]
+    got = duplicate_vectors(spark.createDataFrame(rows, SCHEMA), cluster_size=100, most_vectors=90).collect()
+    want = compared(rows)
+    found = {r.id: r.n_links for r in got}
+    assert all(found[i] <= want[i][0] for i in found)
+    assert sum(found.values()) >= 0.98 * sum(n for n, _ in want.values())
+
+
 def test_graph_finds_nearest(spark):
     vectors = near_copies(3, 500, 4, noise=0.08, size=24)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
