@@ -9,13 +9,12 @@ calling it again with the same ``state_dir`` resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricepaths.operators import history as hist
 from pricepaths.operators import returns as ret
 
 from pricepaths.plans import simulation
-from pricepaths.plans.workspace import attempt_dir, complete_attempts, new_run_dir
+from pricepaths.plans.workspace import materialise, new_run_dir
 from pricepaths.sources.tables import read_table
 from pricepaths.streaming import history as sh
 from pricepaths.streaming import jobs as sj
@@ -55,7 +54,7 @@ def stream_price_history(spark: SparkSession, tables: str, state_dir: str | None
     """Maintain the price history from the stream of landed lines."""
     state_dir = state_dir or new_run_dir(spark, "stream_price_history")
     _run_history_stream(spark, tables, state_dir, derived=())
-    return sh.current_history(spark, f"{state_dir}/history_log")
+    return sh.current_history(spark, state_dir)
 
 
 def stream_latest_close(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
@@ -81,25 +80,10 @@ def upsert_price_history(spark: SparkSession, tables: str, state_dir: str | None
 
 
 def compact_history_log(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
-    """Log every landed load, fold the log into bucket snapshots and return their rows."""
+    """Store every landed load, fold the batches of each bucket into one and return the rows with their bucket."""
     state_dir = state_dir or new_run_dir(spark, "compact_history_log")
-    history = sh.upsert_loads(spark, read_table(spark, tables, "quote_lines"), state_dir)
-    sh.compact_log(spark, f"{state_dir}/history_log")
-    snapshot = sh.read_snapshot(spark, f"{state_dir}/history_log")
-    # Without any load there is no snapshot, and the history is empty too.
-    return history.withColumn("bucket", sh.series_bucket()) if snapshot is None else snapshot
-
-
-def _fitted_model(spark: SparkSession, tables: str, state_dir: str) -> DataFrame:
-    """The series model of the whole landing zone, fitted again whenever lines have landed."""
-    lines = read_table(spark, tables, "quote_lines")
-    landed = lines.agg(
-        F.count("*"), F.sum(F.xxhash64("source_path", "loaded_at", "line_no").cast("decimal(20,0)"))
-    ).first()
-    path = f"{state_dir}/model/landing={landed[0]}_{landed[1]}"
-    if not complete_attempts(spark, path):
-        ret.model_params(hist.load_price_history(lines)).write.parquet(attempt_dir(path))
-    return spark.read.parquet(complete_attempts(spark, path)[-1])
+    sh.upsert_loads(spark, read_table(spark, tables, "quote_lines"), state_dir)
+    return sh.history_table(state_dir).current(spark).select(*hist.HISTORY_COLUMNS, "bucket")
 
 
 def _run_on_model(jobs: DataFrame, model: DataFrame, run_dir: str) -> DataFrame:
@@ -109,12 +93,9 @@ def _run_on_model(jobs: DataFrame, model: DataFrame, run_dir: str) -> DataFrame:
 def stream_job_results(spark: SparkSession, tables: str, state_dir: str | None = None) -> DataFrame:
     """Run submitted jobs from the job stream, each exactly once."""
     state_dir = state_dir or new_run_dir(spark, "stream_job_results")
-    query = sj.start_job_stream(
-        _table_stream(spark, tables, "sim_jobs"),
-        _fitted_model(spark, tables, state_dir),
-        state_dir,
-        _run_on_model,
-    )
+    model = ret.model_params(hist.load_price_history(read_table(spark, tables, "quote_lines")))
+    model = materialise(model, new_run_dir(spark, "job_stream_model"))
+    query = sj.start_job_stream(_table_stream(spark, tables, "sim_jobs"), model, state_dir, _run_on_model)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

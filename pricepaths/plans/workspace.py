@@ -46,34 +46,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def attempt_dir(path: str) -> str:
-    """A fresh sub-folder of ``path`` for one attempt at writing it.
-
-    Batch writes that may be repeated after a failure each go to their own
-    attempt folder instead of replacing an earlier one; readers treat equal
-    rows of two attempts as one, so nothing is ever deleted.
-    """
-    return f"{path}/attempt=a{uuid.uuid4().hex[:12]}"
-
-
-def complete_attempts(spark: SparkSession, path: str) -> list[str]:
-    """The attempts below ``path`` that were written to the end.
-
-    ``path`` may hold wildcards.  An attempt that was stopped has no success
-    marker and is never read.
-    """
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/attempt=*/_SUCCESS")
-    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
-    return sorted(f.getPath().getParent().toString() for f in found or [])
-
-
-def newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
-    """The batch and folder of the newest complete snapshot ``<path>/upto=<batch>``."""
-    batches = [(int(a.rsplit("upto=", 1)[1].split("/")[0]), a) for a in complete_attempts(spark, f"{path}/upto=*")]
-    return max(batches, default=None)
-
-
 def materialise(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back, cutting its lineage.
 

@@ -1,188 +1,70 @@
 """The price history maintained incrementally as file loads keep landing.
 
-Storage is an append-only *history log*: every applied batch of loads adds
-its winning line per ``(folder, symbol, trade_date)`` under
-``<log>/batch=<id>``.  The current history is the winner per key over the
-whole log.  "Latest load wins, then lowest line" is a maximum, so the result
-does not depend on arrival order, a load applied twice changes nothing, and
-a batch that is replayed after a failure simply rewrites its own folder.
-
-Streaming jobs use the ``foreachBatch`` id as the batch id, with Spark's
-checkpoint giving exactly-once progress across restarts; the batch upsert
-job uses commit records of the loads it has applied.
+Every applied batch of loads adds its winning line per ``(folder, symbol,
+trade_date)`` to a merged table (see :mod:`pricepaths.streaming.merged`).
+"Latest load wins, then lowest line" is a maximum, so the history does not
+depend on arrival order, and a load applied twice changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepaths.operators.history import HISTORY_COLUMNS, SERIES, latest_lines
-from pricepaths.plans.workspace import attempt_dir, newest_snapshot
+from pricepaths.operators.history import HISTORY_COLUMNS, latest_lines
+from pricepaths.plans.workspace import materialise
 from pricepaths.sources.landing import attach_series
+from pricepaths.streaming.merged import MergedTable, stored
 
-LOG_COLUMNS = [*HISTORY_COLUMNS, "line_no", "source_path"]
+LOAD = ["source_path", "loaded_at"]
 
-#: Parts of a snapshot, each a folder of its own.
-BUCKETS = 16
+_LINE_SCHEMA = (
+    "folder string, symbol string, trade_date date, open double, high double, low double, close double, "
+    "volume long, loaded_at timestamp, line_no int, source_path string"
+)
 
 
-def batch_winners(lines: DataFrame) -> DataFrame:
-    """The winning dated line per key among ``lines`` (raw quote lines)."""
+def history_table(state_dir: str) -> MergedTable:
+    """The stored history below ``state_dir``."""
+    return MergedTable(f"{state_dir}/history", _LINE_SCHEMA, latest_lines)
+
+
+def apply_lines(lines: DataFrame, state_dir: str, batch: int) -> None:
+    """Apply raw quote lines as batch ``batch``; doing it again changes nothing."""
     dated = attach_series(lines.where(F.col("trade_date").isNotNull()))
-    return latest_lines(dated).select(*LOG_COLUMNS)
-
-
-def append_to_log(lines: DataFrame, log_dir: str, batch_id: int) -> None:
-    """Apply ``lines`` as batch ``batch_id``; re-running the same batch is a no-op."""
-    winners = batch_winners(lines).sortWithinPartitions("folder", "symbol", "trade_date")
-    # A repeated attempt at the same batch writes beside the first one; the
-    # winner rule makes the copies collapse.
-    winners.write.parquet(attempt_dir(f"{log_dir}/batch={int(batch_id)}"))
-
-
-def series_bucket(buckets: int = BUCKETS) -> Column:
-    """The snapshot part that holds a series, whole, whatever its dates."""
-    return F.pmod(F.xxhash64(*SERIES), F.lit(buckets)).cast("int")
-
-
-def read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
-    """Candidate rows of the log: the newest snapshot plus every later batch."""
-    try:
-        batches = spark.read.parquet(log_dir)
-    except AnalysisException:
-        return None
-    newest = newest_snapshot(spark, f"{log_dir}_snapshots")
-    if newest is None:
-        return batches.drop("batch", "attempt")
-    upto, folder = newest
-    # A snapshot without rows has no files to take the columns from.
-    snapshot = spark.read.schema(batches.select(*LOG_COLUMNS).schema).parquet(folder)
-    later = batches.where(F.col("batch") > upto).drop("batch", "attempt")
-    return snapshot.select(*LOG_COLUMNS).unionByName(later.select(*LOG_COLUMNS))
-
-
-def compact_log(spark: SparkSession, log_dir: str, buckets: int = BUCKETS) -> int | None:
-    """Fold every applied batch into snapshots of winners, one per bucket; returns the batch id.
-
-    Readers then start from the snapshot and read only batches after it, so
-    their cost stays bounded by the history size instead of growing with
-    every batch ever applied.  Nothing is deleted: older batches stay where
-    they are and are simply no longer read.  All buckets become visible
-    together, once the last one is written.
-    """
-    top = _next_batch_id(spark, log_dir) - 1
-    newest = newest_snapshot(spark, f"{log_dir}_snapshots")
-    if top < 0 or (newest is not None and newest[0] == top):
-        return None
-    winners = latest_lines(
-        read_log(spark, log_dir)
-    ).select(*LOG_COLUMNS, series_bucket(buckets).alias("bucket"))
-    # Rebalance gives a bucket few files, and several writers if it is large.
-    winners = winners.hint("rebalance", "bucket").sortWithinPartitions("bucket", *SERIES, "trade_date")
-    winners.write.partitionBy("bucket").parquet(attempt_dir(f"{log_dir}_snapshots/upto={top}"))
-    return top
-
-
-def read_snapshot(spark: SparkSession, log_dir: str) -> DataFrame | None:
-    """The history in the newest complete snapshots, with the ``bucket`` of each row."""
-    newest = newest_snapshot(spark, f"{log_dir}_snapshots")
-    if newest is None:
-        return None
-    return spark.read.schema(_history_schema().add("bucket", "integer")).parquet(newest[1])
-
-
-def current_history(spark: SparkSession, log_dir: str, series: DataFrame | None = None) -> DataFrame:
-    """The history as of everything applied to the log so far.
-
-    ``series`` (folder, symbol) restricts the result to those series.
-    """
-    log = read_log(spark, log_dir)
-    if log is None:
-        return spark.createDataFrame([], _history_schema())
-    if series is not None:
-        log = log.join(series.select(*SERIES).distinct(), SERIES, "left_semi")
-    return latest_lines(log).select(*HISTORY_COLUMNS)
-
-
-def _history_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [
-            T.StructField("folder", T.StringType()),
-            T.StructField("symbol", T.StringType()),
-            T.StructField("trade_date", T.DateType()),
-            T.StructField("open", T.DoubleType()),
-            T.StructField("high", T.DoubleType()),
-            T.StructField("low", T.DoubleType()),
-            T.StructField("close", T.DoubleType()),
-            T.StructField("volume", T.LongType()),
-            T.StructField("loaded_at", T.TimestampType()),
-        ]
-    )
-
-
-def _next_batch_id(spark: SparkSession, log_dir: str) -> int:
-    try:
-        batches = spark.read.parquet(log_dir)
-    except AnalysisException:
-        return 0
-    top = batches.select("batch").distinct().agg(F.max("batch")).first()[0]
-    return 0 if top is None else int(top) + 1
-
-
-def upsert_loads(
-    spark: SparkSession,
-    quote_lines: DataFrame,
-    state_dir: str,
-    commits: int = 4,
-) -> DataFrame:
+    history_table(state_dir).add(latest_lines(dated), batch)
+
+
+def current_history(spark: SparkSession, state_dir: str, symbols: DataFrame | None = None) -> DataFrame:
+    """The history as of everything applied so far; of some ``symbols`` only if given."""
+    return history_table(state_dir).current(spark, symbols).select(*HISTORY_COLUMNS)
+
+
+def upsert_loads(spark: SparkSession, quote_lines: DataFrame, state_dir: str, commits: int = 4) -> DataFrame:
     """Merge every load not yet applied into the history kept in ``state_dir``.
 
     A load is all lines of one ``(source_path, loaded_at)``.  Pending loads
-    are applied in ``loaded_at`` order, grouped into ``commits`` commits cut
-    at approximate quantiles of ``loaded_at`` (one distributed aggregate).
-    Each commit's winners go to the log as one batch, and only then are the
-    loads recorded as applied, so a stopped run resumes from the first load
-    that was not recorded; re-applying a load changes nothing.  Returns the resulting history.
+    are applied in ``loaded_at`` order, in about ``commits`` commits of
+    similar size.  Each is written first and its loads are recorded as applied
+    after that, so a stopped run resumes from the first load that was not
+    recorded.  Returns the resulting history.
     """
     if commits < 1:
         raise ValueError("commits must be at least 1")
-    log_dir = f"{state_dir}/history_log"
-    commit_dir = f"{state_dir}/applied_loads"
-    loads = quote_lines.select("source_path", "loaded_at").distinct()
-    try:
-        done = spark.read.parquet(commit_dir).select("source_path", "loaded_at")
-        pending = loads.join(done, ["source_path", "loaded_at"], "left_anti")
-    except AnalysisException:
-        pending = loads
-    seconds = F.unix_micros("loaded_at").cast("double")
-    if commits > 1:
-        cuts = pending.agg(
-            F.percentile_approx(seconds, [i / commits for i in range(1, commits)], 10000)
-        ).first()[0]
-    else:
-        cuts = []
-    if cuts is None:
-        return current_history(spark, log_dir)
-    bounds = sorted(set(float(c) for c in cuts))
-    step = F.lit(0)
-    for b in bounds:
-        step = step + F.when(seconds > F.lit(b), 1).otherwise(0)
-    # Fix the plan of this run before anything is committed.
-    staged_dir = f"{state_dir}/plans/batch-from-{_next_batch_id(spark, log_dir)}-{uuid.uuid4().hex[:8]}"
-    pending.withColumn("_commit", step).write.parquet(staged_dir)
-    staged = spark.read.parquet(staged_dir)
-    # Each commit is written and recorded before the next one starts, so a
-    # stop costs only the commit that was running.
-    for commit in range(len(bounds) + 1):
-        loads = staged.where(F.col("_commit") == commit).select("source_path", "loaded_at")
-        batch = _next_batch_id(spark, log_dir)
-        append_to_log(quote_lines.join(loads, ["source_path", "loaded_at"], "left_semi"), log_dir, batch)
-        loads.write.parquet(attempt_dir(f"{commit_dir}/batch={batch}"))
-    compact_log(spark, log_dir)
-    return current_history(spark, log_dir)
+    applied_dir = f"{state_dir}/applied_loads"
+    applied = stored(spark, applied_dir, "source_path string, loaded_at timestamp, batch long")
+    last = applied.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+    pending = quote_lines.select(*LOAD).distinct().join(applied, LOAD, "left_anti")
+    pending = materialise(pending.withColumn("at", F.unix_micros("loaded_at")), f"{state_dir}/pending/{uuid.uuid4().hex}")
+    cuts = pending.agg(F.percentile_approx("at", [i / commits for i in range(1, commits + 1)], 10000)).first()[0]
+    low = None
+    for batch, high in enumerate(sorted(set(cuts or [])), last + 1):
+        loads = pending.where(F.col("at") <= high) if low is None else pending.where(F.col("at").between(low + 1, high))
+        loads = loads.select(*LOAD)
+        apply_lines(quote_lines.join(loads, LOAD, "left_semi"), state_dir, batch)
+        loads.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(applied_dir)
+        low = high
+    history_table(state_dir).compact(spark)
+    return current_history(spark, state_dir)

@@ -2,10 +2,8 @@
 
 Every micro-batch of submitted jobs is validated against the histories and
 its valid jobs are run through the whole simulation chain.  Results are
-written under ``results/batch=<id>``; jobs that already have a result from
-an earlier batch are skipped, and a replayed batch rewrites only its own
-folder, so a job's row never changes once emitted and a restart re-runs
-nothing that was emitted.
+appended to one table; jobs that have a result there are skipped, so a job's
+row never changes once emitted and a restart re-runs nothing that was emitted.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pricepaths.plans.workspace import attempt_dir
+from pricepaths.plans.workspace import new_run_dir
 
 
 def emitted_results(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -25,8 +23,8 @@ def emitted_results(spark: SparkSession, state_dir: str) -> DataFrame | None:
         rows = spark.read.parquet(f"{state_dir}/results")
     except AnalysisException:
         return None
-    # A batch retried after a failure leaves equal rows in two attempts.
-    return rows.drop("batch", "attempt").dropDuplicates(["job_id"])
+    # A job may be submitted twice within a batch.
+    return rows.dropDuplicates(["job_id"])
 
 
 def start_job_stream(
@@ -54,8 +52,8 @@ def start_job_stream(
             fresh = batch.join(done.select("job_id"), "job_id", "left_anti")
         if fresh.isEmpty():
             return
-        pnl = run_jobs(fresh, model, attempt_dir(f"{state_dir}/runs/batch={int(batch_id)}"))
-        pnl.write.parquet(attempt_dir(f"{state_dir}/results/batch={int(batch_id)}"))
+        pnl = run_jobs(fresh, model, new_run_dir(spark, "job_stream"))
+        pnl.write.mode("append").parquet(f"{state_dir}/results")
 
     writer = jobs_stream.writeStream.foreachBatch(apply).option(
         "checkpointLocation", f"{state_dir}/checkpoint"

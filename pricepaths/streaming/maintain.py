@@ -1,77 +1,58 @@
 """Streaming jobs that keep the history and its derived tables current.
 
-Each job reads landed quote lines (or submitted jobs) with Structured
-Streaming and applies every micro-batch in ``foreachBatch``:
+Structured Streaming reads the landed quote lines and hands over micro-batches:
 
-* the history log gets the batch's winning lines (see
+* the stored history gets the batch's winning lines (see
   :mod:`pricepaths.streaming.history`);
 * derived tables -- each symbol's latest close, each series' fitted model --
-  are recomputed only for the series or symbols the batch touched, from the
-  current history, and appended under ``batch=<id>``; their current state is
-  the newest batch per key.
+  are computed again for the symbols that the batch touched, from the current
+  history; the newest batch wins.
 
-Progress is tracked by Spark's checkpoint, and every write is keyed by the
-micro-batch id, so a restart neither loses nor double-counts a load.
+Spark's checkpoint keeps the progress.  A batch that runs again after a stop
+adds equal rows, so a restart neither loses nor double-counts a load.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricepaths.operators.history import SERIES, symbol_last_close
 from pricepaths.operators.returns import model_params
-from pricepaths.plans.workspace import attempt_dir, newest_snapshot
 from pricepaths.sources.landing import attach_series
-from pricepaths.streaming.history import append_to_log, compact_log, current_history, read_log
+from pricepaths.streaming.history import apply_lines, current_history, history_table
+from pricepaths.streaming.merged import MergedTable
 
 DERIVED = ("latest_close", "model_params")
 
+_SCHEMAS = {
+    "latest_close": "symbol string, trade_date date, close double, folder string",
+    "model_params": "folder string, symbol string, n_returns long, mean double, variance double, stddev double, "
+    "drift double, last_date date, last_close double",
+}
 
-def _newest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """The newest row per key: the latest snapshot plus the batches after it."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    newest = newest_snapshot(spark, f"{path}_snapshots")
-    if newest is not None:
-        upto, folder = newest
-        df = df.where(F.col("batch") > upto).drop("attempt").unionByName(
-            spark.read.parquet(folder).withColumn(
-                "batch", F.lit(upto).cast(df.schema["batch"].dataType)
-            ),
-            allowMissingColumns=True,
-        )
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    # Attempts of one batch hold equal rows, so any one of them will do.
-    ranked = df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
-    return ranked.drop("_rank", "batch", "attempt")
-
-
-def _compact_newest(spark: SparkSession, path: str, keys: list[str], upto: int) -> None:
-    """Snapshot the newest row per key up to batch ``upto``; nothing is deleted."""
-    newest = newest_snapshot(spark, f"{path}_snapshots")
-    if newest is not None and newest[0] == upto:
-        return
-    current = _newest_per_key(spark, path, keys)
-    if current is not None:
-        current.write.parquet(attempt_dir(f"{path}_snapshots/upto={int(upto)}"))
-
-
-def latest_close_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
+
+def _derived_table(state_dir: str, name: str) -> MergedTable:
+    keys = ["symbol"] if name == "latest_close" else SERIES
+
+    def newest(rows: DataFrame) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(F.desc("batch"))
+        return rows.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
+
+    return MergedTable(f"{state_dir}/{name}", _SCHEMAS[name], newest)
+
+
+def latest_close_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current per-symbol latest close maintained by :func:`start_history_stream`."""
-    latest = _newest_per_key(spark, f"{state_dir}/latest_close", ["symbol"])
-    return None if latest is None else latest.where(F.col("close").isNotNull())
+    return _derived_table(state_dir, "latest_close").current(spark).drop("bucket").where(F.col("close").isNotNull())
 
 
-def model_params_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def model_params_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current per-series model maintained by :func:`start_history_stream`."""
-    return _newest_per_key(spark, f"{state_dir}/model_params", SERIES)
+    return _derived_table(state_dir, "model_params").current(spark).drop("bucket")
 
 
 def apply_batch(
@@ -83,44 +64,27 @@ def apply_batch(
 ) -> None:
     """Apply one micro-batch of quote lines to the history and derived tables.
 
-    Every ``compact_every`` batches the log is folded into a snapshot, so
-    the per-batch reads stay bounded as the stream runs for months.
+    Every ``compact_every`` batches the tables are compacted, so reads stay
+    bounded as the stream runs for months.
     """
     spark = lines.sparkSession
-    log_dir = f"{state_dir}/history_log"
+    tables = [history_table(state_dir)]
     lines = lines.persist()
     try:
-        append_to_log(lines, log_dir, batch_id)
-        compacting = bool(compact_every) and batch_id > 0 and batch_id % compact_every == 0
-        if compacting:
-            compact_log(spark, log_dir)
-        touched = attach_series(lines.where(F.col("trade_date").isNotNull())).select(*SERIES).distinct()
-        if "latest_close" in derived:
-            # A symbol's latest close spans all its folders, not only the
-            # ones this batch touched.
-            symbols = touched.select("symbol").distinct()
-            series = (
-                read_log(spark, log_dir)
-                .select(*SERIES)
-                .distinct()
-                .join(symbols, "symbol", "left_semi")
-            )
-            latest = symbol_last_close(current_history(spark, log_dir, series))
+        apply_lines(lines, state_dir, batch_id)
+        symbols = attach_series(lines.where(F.col("trade_date").isNotNull())).select("symbol").distinct()
+        for name in derived:
+            history = current_history(spark, state_dir, symbols)
             # A symbol left without any close gets an empty row, which
             # replaces the close an earlier batch may have given it.
-            latest = symbols.join(latest, "symbol", "left")
-            latest.write.parquet(attempt_dir(f"{state_dir}/latest_close/batch={int(batch_id)}"))
-            if compacting:
-                _compact_newest(spark, f"{state_dir}/latest_close", ["symbol"], batch_id)
-        if "model_params" in derived:
-            history = current_history(spark, log_dir, touched)
-            model_params(history).write.parquet(
-                attempt_dir(f"{state_dir}/model_params/batch={int(batch_id)}")
-            )
-            if compacting:
-                _compact_newest(spark, f"{state_dir}/model_params", list(SERIES), batch_id)
+            rows = model_params(history) if name == "model_params" else symbols.join(symbol_last_close(history), "symbol", "left")
+            tables.append(_derived_table(state_dir, name))
+            tables[-1].add(rows, batch_id)
     finally:
         lines.unpersist()
+    if compact_every and batch_id and batch_id % compact_every == 0:
+        for table in tables:
+            table.compact(spark)
 
 
 def start_history_stream(

@@ -3,6 +3,7 @@
 import datetime
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def test_out_of_order_stream_restart_and_repeats_match_batch_history(spark, data
     q.awaitTermination()
 
     want = hist.load_price_history(lines)
-    got = sh.current_history(spark, f"{state}/history_log")
+    got = sh.current_history(spark, state)
     assert _rows(got) == _rows(want)
     assert _rows(sm.latest_close_table(spark, state), ["symbol", "trade_date", "close", "folder"]) == _rows(
         hist.symbol_last_close(want)
@@ -91,19 +92,20 @@ def test_upsert_resumes_and_reapplying_is_a_no_op(spark, data_dir, scratch):
 
 def test_compaction_keeps_the_history(spark, data_dir, scratch):
     lines, loads = _loads(spark, data_dir)
-    loads.sort(key=lambda x: x[1])
-    log = f"{scratch}/log"
+    loads.sort(key=lambda x: x[1], reverse=True)
     schema = lines.select("source_path", "loaded_at").schema
-    thirds = [loads[: len(loads) // 3], loads[len(loads) // 3 : 2 * len(loads) // 3], loads[2 * len(loads) // 3 :]]
+    # Later loads of a file come first, and the last part brings some loads again.
+    thirds = [loads[1::3], loads[2::3], loads[::3] + loads[1::3]]
+    history = sh.history_table(scratch)
     for i, part in enumerate(thirds):
         chosen = spark.createDataFrame(part, schema)
-        sh.append_to_log(lines.join(chosen, ["source_path", "loaded_at"], "left_semi"), log, i)
+        sh.apply_lines(lines.join(chosen, ["source_path", "loaded_at"], "left_semi"), scratch, i)
         if i == 1:
-            assert sh.compact_log(spark, log) == 1
-    assert _rows(sh.current_history(spark, log)) == _rows(hist.load_price_history(lines))
-    assert sh.compact_log(spark, log) == 2
-    assert sh.compact_log(spark, log) is None
-    assert _rows(sh.current_history(spark, log)) == _rows(hist.load_price_history(lines))
+            assert history.compact(spark)
+    assert _rows(sh.current_history(spark, scratch)) == _rows(hist.load_price_history(lines))
+    assert history.compact(spark)
+    assert not history.compact(spark)
+    assert _rows(sh.current_history(spark, scratch)) == _rows(hist.load_price_history(lines))
 
 
 def _day(close, loaded, symbol="QQX", line=1):
@@ -124,16 +126,28 @@ def test_close_revised_to_null_disappears(spark, data_dir, scratch):
         assert [r.symbol for r in sm.latest_close_table(spark, state).collect()] == ["QQY"]
 
 
-def test_half_written_snapshots_are_ignored(spark, data_dir, scratch):
+def test_a_compaction_that_stopped_halfway_changes_nothing(spark, data_dir, scratch):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/quote_lines.parquet")
+    sh.apply_lines(lines.where("line_no % 2 = 0"), scratch, 0)
+    sh.apply_lines(lines.where("line_no % 2 = 1"), scratch, 1)
+    whole = _rows(sh.current_history(spark, scratch))
+    history = sh.history_table(scratch)
+    # Some rows of the compacted buckets were written, but not where readers may start.
+    history.add(history.current(spark).drop("bucket").limit(50), 1)
+    assert _rows(sh.current_history(spark, scratch)) == whole
+    assert history.compact(spark)
+    assert _rows(sh.current_history(spark, scratch)) == whole
+
+
+def test_one_load_reads_and_rewrites_only_its_bucket(spark, data_dir, scratch):
     lines = spark.read.parquet(f"{data_dir}/sf0.001/quote_lines.parquet")
-    log = f"{scratch}/log"
-    sh.append_to_log(lines, log, 0)
-    whole = sh.current_history(spark, log).count()
-    part = f"{log}_snapshots/upto=0/attempt=stopped"
-    sh.read_log(spark, log).limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(part)
-    assert sh.current_history(spark, log).count() == whole
-    assert sh.compact_log(spark, log) == 0
-    assert sh.current_history(spark, log).count() == whole
+    sh.upsert_loads(spark, lines, scratch, commits=1)
+    symbol = sh.current_history(spark, scratch).first().symbol
+    one = spark.createDataFrame([(symbol,)], "symbol string")
+    plan = sh.current_history(spark, scratch, one)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ (=|IN)", plan)
+    sh.apply_lines(lines.where(F.col("source_path").contains(f"_{symbol}.")), scratch, 1)
+    assert len(sh.history_table(scratch).compact(spark)) == 1
 
 
 def test_compacted_history_is_the_history_in_whole_buckets(spark, data_dir, scratch):

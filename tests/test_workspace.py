@@ -54,4 +54,3 @@ def test_local_session_gets_its_own_folder():
     root = workspace.work_root(s)
     assert root and workspace.work_root(s) == root
     assert workspace.new_run_dir(s, "job") != workspace.new_run_dir(s, "job")
-    assert workspace.attempt_dir("x/batch=1").startswith("x/batch=1/attempt=a")
