@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricepaths.operators import risk
+from pricepaths.operators import risk, weights
 from pricepaths.plans.landing import history
 from pricepaths.plans.simulation import plan_jobs, plan_on_written_history, simulate
 from pricepaths.plans.workspace import materialise, new_run_dir
@@ -62,3 +62,9 @@ def forecast_calibration(spark: SparkSession, tables: str) -> DataFrame:
 def sector_performance(spark: SparkSession, tables: str) -> DataFrame:
     """Each sector's daily performance as an index of its listed companies' closes."""
     return risk.sector_performance(history(spark, tables), read_table(spark, tables, "listings"))
+
+
+def least_risk_weights(spark: SparkSession, tables: str) -> DataFrame:
+    """How each job could split its funds over its symbols so that their daily return varies least."""
+    p = plan_on_written_history(spark, tables)
+    return weights.least_risk_weights(risk.common_dates(p.valid_legs, p.history))
