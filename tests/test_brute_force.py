@@ -80,3 +80,28 @@ def test_ledger_fold_equals_a_plain_replay(spark, seed):
         rows_ = [(q, c) for _, q, c in sorted(got[job])]
         assert [q for q, _ in rows_] == [q for q, _ in expected]
         assert [c for _, c in rows_] == pytest.approx([c for _, c in expected], rel=1e-12, abs=1e-9)
+
+
+def test_ledger_of_portfolios_that_cross_batches_is_the_same(spark):
+    # Invented prices; every third portfolio has one day only and one has no id.
+    rows = [
+        (job or None, p, "S", d, 10.0 + (job * 7 + d * p) % 5, (-1.0) ** (d // 2) if d > 1 else 0.0, 500.0, 2)
+        for job in range(30) for d in range(1, 2 if job % 3 == 0 else 8) for p in (1, 2)
+    ]
+    signals = spark.createDataFrame(
+        rows, "job_id long, position int, symbol string, day int, price double, signal double, funds double, n_symbols int"
+    )
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    whole = sorted(bt.backtest_ledger(signals).collect(), key=str)
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "3")
+        assert sorted(bt.backtest_ledger(signals).collect(), key=str) == whole
+    finally:
+        spark.conf.set(key, before)
+    assert len(whole) == len(rows) + 2 * 30
+    final = {r["job_id"]: r for r in sorted(whole, key=lambda r: r["seq"])}
+    for job, last in final.items():
+        trades = [r for r in whole if r["job_id"] == job]
+        assert last["is_liquidation"] and last["cash"] == 500.0 - sum(r["quantity"] * r["price"] for r in trades)
+        assert all(sum(r["quantity"] for r in trades if r["position"] == p) == 0 for p in (1, 2))

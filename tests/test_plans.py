@@ -30,7 +30,8 @@ def test_python_runs_only_in_the_ledger_fold(spark, data_dir):
                 landing.daily_returns, standin.standin_model_params):
         plan = _plan(job(spark, tables))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
-    assert "FlatMapGroupsInPandas" in _plan(simulation._ledger(spark, tables))
+    ledger = _plan(simulation._ledger(spark, tables))
+    assert "MapInArrow" in ledger and "FlatMapGroups" not in ledger
 
 
 def test_history_dedupe_thins_repeated_loads_before_the_shuffle(spark, data_dir):
