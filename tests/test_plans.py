@@ -44,3 +44,4 @@ def test_history_dedupe_thins_repeated_loads_before_the_shuffle(spark, data_dir)
 def test_audits_sort_a_day_of_lines_once(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     assert _plan(landing.load_revisions(spark, tables)).count("Sort [") == 1
+    assert "Expand" not in _plan(landing.history_quality(spark, tables))
