@@ -45,3 +45,9 @@ def test_audits_sort_a_day_of_lines_once(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     assert _plan(landing.load_revisions(spark, tables)).count("Sort [") == 1
     assert "Expand" not in _plan(landing.history_quality(spark, tables))
+
+
+def test_latest_closes_of_series_need_no_sort_of_their_own(spark, data_dir):
+    plan = _plan(landing.symbol_last_close(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Sort [folder#" in plan
+    assert "max_by(close#" in plan and "SortAggregate" not in plan
