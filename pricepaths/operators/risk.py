@@ -15,47 +15,55 @@ from pricepaths.operators import backtest as bt
 #: Upper 95% point of the standard normal distribution; 90% lie within it on both sides.
 Z_95 = 1.6448536269514722
 
+#: More than any number of days, so that no two dates of a job get one place (see :func:`period_losses`).
+_SPAN = 2**31
+
 
 def common_dates(legs: DataFrame, history: DataFrame) -> DataFrame:
     """The dates on which every symbol of a job has a close above 0, one row each.
 
     Columns: job_id, funds, n_symbols (K), days (T), trade_date and ``legs``,
     an array of position, symbol and close in position order (K entries).
+    The rows lie together by job and in the order of their dates, so that
+    windows over a job's dates move and sort nothing again.
     """
     priced = history.where(F.col("close") > 0).select("folder", "symbol", "trade_date", "close")
-    per_date = (
+    by_position = Window.partitionBy("job_id", "trade_date").orderBy("position")
+    all_legs = by_position.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
         legs.select("job_id", "position", "folder", "symbol", "n_symbols", "days", "funds")
         .join(priced, ["folder", "symbol"])
-        .groupBy("job_id", "funds", "n_symbols", "days", "trade_date")
-        .agg(F.array_sort(F.collect_list(F.struct("position", "symbol", "close"))).alias("legs"))
+        .repartition("job_id")
+        .withColumn("legs", F.collect_list(F.struct("position", "symbol", "close")).over(all_legs))
+        .withColumn("place", F.row_number().over(by_position))
+        .where((F.col("place") == 1) & (F.size("legs") == F.col("n_symbols")))
+        .select("job_id", "funds", "n_symbols", "days", "trade_date", "legs")
     )
-    return per_date.where(F.size("legs") == F.col("n_symbols"))
 
 
 def _growth(first: str, last: str) -> Column:
-    """Mean over the symbols of last close by first close."""
-    ratios = F.zip_with(last, first, lambda b, a: b["close"] / a["close"])
+    """Mean over the symbols of last close by first close, given as arrays of closes."""
+    ratios = F.zip_with(last, first, lambda b, a: b / a)
     return F.aggregate(ratios, F.lit(0.0), lambda total, x: total + x) / F.size(first)
 
 
 def period_losses(dates: DataFrame) -> DataFrame:
     """The loss of every window of ``T`` successive common dates: job_id, funds, start, loss.
 
-    Each date opens one window and closes another, so one grouping by window
-    pairs first and last closes for jobs of any length.
+    A frame's distance must be the same for all jobs.  Dates are therefore
+    placed so that ``T - 1`` of them always span ``_SPAN``, without rounding:
+    adding ``T - 1`` to a date's number adds exactly that to its place.
     """
-    number = F.row_number().over(Window.partitionBy("job_id").orderBy("trade_date"))
-    ends = F.array(F.col("number"), F.col("number") - F.col("days") + 1)
-    sides = dates.withColumn("number", number).select("*", F.posexplode(ends).alias("side", "window"))
-    opens, closes = F.col("side") == 0, F.col("side") == 1
+    job = Window.partitionBy("job_id")
+    steps = F.greatest(F.col("days") - 1, F.lit(1))
+    place = F.call_function("div", F.col("number") * F.lit(_SPAN), steps.cast("bigint"))
+    last = F.first("first").over(job.orderBy("place").rangeBetween(_SPAN, _SPAN))
     windows = (
-        sides.groupBy("job_id", "funds", "window")
-        .agg(
-            F.max(F.when(opens, F.col("trade_date"))).alias("start"),
-            F.max(F.when(opens, F.col("legs"))).alias("first"),
-            F.max(F.when(closes, F.col("legs"))).alias("last"),
-        )
-        .where(F.col("first").isNotNull() & F.col("last").isNotNull())
+        dates.select("job_id", "funds", "days", F.col("trade_date").alias("start"), F.col("legs.close").alias("first"))
+        .withColumn("number", F.row_number().over(job.orderBy("start")).cast("bigint"))
+        .select("job_id", "funds", "days", "start", "first", place.alias("place"))
+        .withColumn("last", F.when(F.col("days") > 1, last).otherwise(F.col("first")))
+        .where(F.col("last").isNotNull())
     )
     return windows.select("job_id", "funds", "start", (F.col("funds") * (1 - _growth("first", "last"))).alias("loss"))
 
@@ -121,7 +129,7 @@ def rule_against_holding(periods: DataFrame) -> DataFrame:
     """
     held = (
         periods.groupBy("trial", "job_id", "funds")
-        .agg(F.min_by("legs", "day").alias("first"), F.max_by("legs", "day").alias("last"))
+        .agg(F.min_by("legs.close", "day").alias("first"), F.max_by("legs.close", "day").alias("last"))
         .select("trial", "job_id", "funds", ((_growth("first", "last") - 1) * 100).alias("hold_pct"))
     )
     prices = periods.select("trial", "funds", "n_symbols", "trade_date", "day", F.inline("legs")).withColumnRenamed(

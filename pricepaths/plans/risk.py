@@ -34,8 +34,10 @@ def portfolio_loss_risk(spark: SparkSession, tables: str) -> DataFrame:
 
 def history_loss_risk(spark: SparkSession, tables: str) -> DataFrame:
     """What every job's portfolio would have lost over each past period of its length."""
-    worst = F.max(F.struct("loss", (-F.unix_date("start")).alias("age"))).alias("worst")
-    summary = risk.loss_summary(risk.period_losses(_common_dates(spark, tables)), worst)
+    losses = risk.period_losses(_common_dates(spark, tables))
+    losses = losses.withColumn("worst", F.max("loss").over(Window.partitionBy("job_id")))
+    start = F.min(F.when(F.col("loss") == F.col("worst"), F.col("start")))
+    summary = risk.loss_summary(losses, F.max("worst").alias("worst_loss"), start.alias("worst_start"))
     return summary.select(
         "job_id",
         "funds",
@@ -43,8 +45,8 @@ def history_loss_risk(spark: SparkSession, tables: str) -> DataFrame:
         "mean_loss",
         "loss_95",
         "tail_loss",
-        F.col("worst.loss").alias("worst_loss"),
-        F.date_from_unix_date(-F.col("worst.age")).alias("worst_start"),
+        "worst_loss",
+        "worst_start",
     )
 
 

@@ -2,7 +2,7 @@
 
 import os
 
-from pricepaths.plans import landing, simulation, standin
+from pricepaths.plans import landing, risk, simulation, standin
 
 
 def _plan(df):
@@ -51,3 +51,9 @@ def test_latest_closes_of_series_need_no_sort_of_their_own(spark, data_dir):
     plan = _plan(landing.symbol_last_close(spark, os.path.join(data_dir, "sf0.001")))
     assert "Sort [folder#" in plan
     assert "max_by(close#" in plan and "SortAggregate" not in plan
+
+
+def test_past_losses_are_not_regrouped_by_date_or_window(spark, data_dir):
+    plan = _plan(risk.history_loss_risk(spark, os.path.join(data_dir, "sf0.001")))
+    for node in ("ObjectHashAggregate", "SortAggregate", "Generate"):
+        assert node not in plan, node

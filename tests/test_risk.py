@@ -46,6 +46,13 @@ def test_losses_of_overlapping_periods(spark):
     assert got == [(1, -50.0), (3, -25.0)]
 
 
+@pytest.mark.parametrize("days, losses", [(1, [0.0] * 4), (3, [-100.0, 75.0]), (4, [0.0]), (5, [])])
+def test_losses_of_periods_of_any_length(spark, days, losses):
+    dates = _dates(spark, [10, 40, 20, 10], [10, 40, 20, 10], days)
+    got = [round(r.loss, 9) for r in risk.period_losses(dates).orderBy("start").collect()]
+    assert got == losses
+
+
 def test_rank_of_the_95_percent_point(spark):
     losses = spark.createDataFrame([(1, 1.0, float(x)) for x in range(1, 41)], "job_id long, funds double, loss double")
     row = risk.loss_summary(losses).first()
