@@ -44,3 +44,17 @@ def test_delivered_tables_round_trip(spark, data_dir):
         assert got[k] == pytest.approx(want[k], rel=1e-12)
     ledger = spark.read.parquet(delivered["ledger"]["path"])
     assert ledger.count() == delivered["ledger"]["n_rows"] == simulation._ledger(spark, tables).count()
+
+
+def test_delivery_fits_its_model_to_the_delivered_history(spark, data_dir, monkeypatch):
+    plans = []
+
+    def materialise(df, path):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    monkeypatch.setattr(simulation, "materialise", materialise)
+    simulation.write_results_job(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(plans) == 1
+    assert "WindowGroupLimit" not in plans[0] and "quote_lines" not in plans[0]
