@@ -13,9 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepaths.operators.history import HISTORY_COLUMNS, latest_lines
+from pricepaths.operators.history import HISTORY_COLUMNS, latest_lines, with_series
 from pricepaths.plans.workspace import materialise
-from pricepaths.sources.landing import attach_series
 from pricepaths.streaming.merged import MergedTable, stored
 
 LOAD = ["source_path", "loaded_at"]
@@ -33,7 +32,7 @@ def history_table(state_dir: str) -> MergedTable:
 
 def apply_lines(lines: DataFrame, state_dir: str, batch: int) -> None:
     """Apply raw quote lines as batch ``batch``; doing it again changes nothing."""
-    dated = attach_series(lines.where(F.col("trade_date").isNotNull()))
+    dated = with_series(lines.where(F.col("trade_date").isNotNull()))
     history_table(state_dir).add(latest_lines(dated), batch)
 
 

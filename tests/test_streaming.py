@@ -157,3 +157,10 @@ def test_compacted_history_is_the_history_in_whole_buckets(spark, data_dir, scra
     assert got.drop("bucket").exceptAll(want).isEmpty() and want.exceptAll(got.drop("bucket")).isEmpty()
     assert got.select("folder", "symbol", "bucket").distinct().count() == want.select("folder", "symbol").distinct().count()
     assert ST.compact_history_log(spark, tables, scratch).exceptAll(got).isEmpty()
+
+
+def test_stored_lines_keep_only_the_file_name_of_their_path(spark, data_dir, scratch):
+    lines, _ = _loads(spark, data_dir)
+    sh.apply_lines(lines, scratch, 0)
+    names = sh.history_table(scratch).current(spark).select("source_path").distinct().collect()
+    assert names and not any("/" in row.source_path for row in names)
