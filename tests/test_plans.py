@@ -2,7 +2,9 @@
 
 import os
 
-from pricepaths.plans import landing, risk, simulation, standin
+import pytest
+
+from pricepaths.plans import landing, risk, simulation, standin, streaming
 
 
 def _plan(df):
@@ -57,3 +59,12 @@ def test_past_losses_are_not_regrouped_by_date_or_window(spark, data_dir):
     plan = _plan(risk.history_loss_risk(spark, os.path.join(data_dir, "sf0.001")))
     for node in ("ObjectHashAggregate", "SortAggregate", "Generate"):
         assert node not in plan, node
+
+
+@pytest.mark.parametrize("job", [
+    streaming.stream_price_history,
+])
+def test_lines_are_dealt_out_before_they_are_sorted(spark, data_dir, job):
+    plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert "REPARTITION_BY_NUM" in plan, "no task may sort a whole file split"
+    assert "Sort [" not in plan.split("REPARTITION_BY_NUM", 1)[1]
