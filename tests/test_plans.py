@@ -67,6 +67,7 @@ def test_past_losses_are_not_regrouped_by_date_or_window(spark, data_dir):
     landing.history,
     landing.cross_folder_conflicts,
     streaming.compact_history_log,
+    streaming.upsert_price_history,
 ])
 def test_lines_are_dealt_out_before_they_are_sorted(spark, data_dir, job):
     plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
